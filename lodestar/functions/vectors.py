@@ -44,10 +44,19 @@ def l2_norm(vec: Column | str) -> Column:
     )
 
 
-def scale_to_unit(vec: Column | str, norm: Column | None = None) -> Column:
-    """Divide by the norm in double; a zero vector stays all zeros."""
+def scale_to_unit(vec: Column | str) -> Column:
+    """Divide by the norm in double; a zero vector stays all zeros.
+
+    The squared norm is accumulated once and handed to the scaling lambda; an
+    expression referenced inside a lambda would be evaluated per element.
+    """
     c = _c(vec)
-    n = l2_norm(c) if norm is None else norm
-    return F.transform(
-        c, lambda x: F.when(n == F.lit(0.0), F.lit(0.0)).otherwise(x.cast("double") / n)
+    return F.aggregate(
+        c,
+        F.lit(0.0).cast("double"),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(
+            c,
+            lambda x: F.when(acc == F.lit(0.0), F.lit(0.0)).otherwise(x.cast("double") / F.sqrt(acc)),
+        ),
     )

@@ -57,7 +57,7 @@ def unit_item_vectors(
     v = latest_usable_vectors(tracks, track_vectors, nonzero=nonzero)
     return v.select(
         "item_id",
-        scale_to_unit("embedding", l2_norm("embedding")).alias("unit"),
+        scale_to_unit("embedding").alias("unit"),
         l2_norm("embedding").alias("norm"),
         "built_at",
     )
@@ -69,7 +69,7 @@ def clean_item_vectors(tracks: DataFrame, track_vectors: DataFrame) -> DataFrame
     norm = l2_norm("embedding")
     return v.select(
         "item_id",
-        scale_to_unit("embedding", norm).alias("embedding"),
+        scale_to_unit("embedding").alias("embedding"),
         norm.alias("norm"),
         "built_at",
     )
@@ -85,7 +85,7 @@ def unit_query_vectors(query_vectors: DataFrame) -> DataFrame:
     norm = l2_norm("embedding")
     return usable.select(
         "query_id",
-        scale_to_unit("embedding", norm).alias("embedding"),
+        scale_to_unit("embedding").alias("embedding"),
         norm.alias("norm"),
     )
 

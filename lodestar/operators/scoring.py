@@ -78,7 +78,7 @@ def _top_entries(scores: np.ndarray, kvec: np.ndarray):
     return np.concatenate(out_r), np.concatenate(out_c)
 
 
-def _make_block_fn(mode: str, dim: int, with_group: bool):
+def _make_block_fn(mode: str, dim: int, with_group: bool, exclude_self: bool = False):
     def fn(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if mode == "self":
             empty = pd.DataFrame(
@@ -117,8 +117,13 @@ def _make_block_fn(mode: str, dim: int, with_group: bool):
                  "twins": twins.sum(axis=1).astype(np.int64)}
             )
         kvec = qpdf["k"].to_numpy(dtype=np.int64)
+        if exclude_self:
+            S[qids[:, None] == iids[None, :]] = -np.inf
         if not with_group:
             r, c = _top_entries(S, kvec)
+            if exclude_self:
+                keep = np.isfinite(S[r, c])
+                r, c = r[keep], c[keep]
             return pd.DataFrame(
                 {"qid": qids[r], "iid": iids[c], "score": S[r, c], "k": kvec[r].astype(np.int32)}
             )
@@ -146,6 +151,45 @@ def _schema(mode: str, with_group: bool) -> str:
     return "qid long, iid long, score double" + extra
 
 
+def blocked_cogroup(
+    queries: DataFrame,
+    items: DataFrame,
+    fn,
+    schema: str,
+    *,
+    queries_per_block: int = QUERIES_PER_BLOCK,
+    items_per_block: int = ITEMS_PER_BLOCK,
+) -> DataFrame:
+    """Run ``fn(query_block_pdf, item_block_pdf)`` on every pair of blocks.
+
+    ``queries`` must have a long ``qid`` column and ``items`` a long ``iid``
+    column. Block counts follow the row counts, so each group holds at most
+    about ``queries_per_block`` queries and ``items_per_block`` items.
+    """
+    spark = queries.sparkSession
+    # Fresh aliases keep the two sides apart when both come from one plan
+    # (items scored against themselves).
+    q = queries.select([F.col(c).alias(c) for c in queries.columns])
+    i = items.select([F.col(c).alias(c) for c in items.columns])
+    q = q.persist(StorageLevel.MEMORY_AND_DISK)
+    i = i.persist(StorageLevel.MEMORY_AND_DISK)
+    n_q = q.count()
+    n_i = i.count()
+    parallelism = spark.sparkContext.defaultParallelism
+    m = max(1, math.ceil(n_i / items_per_block))
+    p = max(1, math.ceil(n_q / queries_per_block), math.ceil(parallelism / m))
+    p = min(p, max(1, n_q))
+    # Both sides must carry block ids of the same type, or the co-grouping
+    # shuffle hashes equal ids to different partitions.
+    qb = q.withColumn("qblk", F.pmod(F.xxhash64("qid"), F.lit(p)).cast("int")).withColumn(
+        "iblk", F.explode(F.sequence(F.lit(0), F.lit(m - 1).cast("int")))
+    )
+    ib = i.withColumn("iblk", F.pmod(F.xxhash64("iid"), F.lit(m)).cast("int")).withColumn(
+        "qblk", F.explode(F.sequence(F.lit(0), F.lit(p - 1).cast("int")))
+    )
+    return qb.groupBy("qblk", "iblk").cogroup(ib.groupBy("qblk", "iblk")).applyInPandas(fn, schema)
+
+
 def score_blocks(
     queries: DataFrame,
     items: DataFrame,
@@ -153,6 +197,7 @@ def score_blocks(
     mode: str = "top",
     dim: int = 32,
     with_group: bool = False,
+    exclude_self: bool = False,
     queries_per_block: int = QUERIES_PER_BLOCK,
     items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
@@ -160,31 +205,19 @@ def score_blocks(
 
     Vectors must already be unit length (``array<double>``); a zero vector
     scores 0 against everything. See the module docstring for ``mode``.
-    Returns ``qid, iid, score[, grp]`` (or ``qid, better, twins`` for
+    Returns ``qid, iid, score[, k][, grp]`` (or ``qid, better, twins`` for
     ``self``), not yet ranked across item blocks.
     """
-    spark = queries.sparkSession
     qcols = ["qid", "vec"] + (["k"] if mode == "top" else [])
     icols = ["iid", "vec"] + (["grp"] if with_group else [])
-    q = queries.select(*qcols).persist(StorageLevel.MEMORY_AND_DISK)
-    i = items.select(*icols).persist(StorageLevel.MEMORY_AND_DISK)
-    n_q = q.count()
-    n_i = i.count()
-    parallelism = spark.sparkContext.defaultParallelism
-    m = max(1, math.ceil(n_i / items_per_block))
-    p = max(1, math.ceil(n_q / queries_per_block), math.ceil(parallelism / m))
-    p = min(p, max(1, n_q))
-    qb = q.withColumn("qblk", F.pmod(F.xxhash64("qid"), F.lit(p))).withColumn(
-        "iblk", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
-    )
-    ib = i.withColumn("iblk", F.pmod(F.xxhash64("iid"), F.lit(m))).withColumn(
-        "qblk", F.explode(F.sequence(F.lit(0), F.lit(p - 1)))
-    )
-    fn = _make_block_fn(mode, dim, with_group)
-    return (
-        qb.groupBy("qblk", "iblk")
-        .cogroup(ib.groupBy("qblk", "iblk"))
-        .applyInPandas(fn, _schema(mode, with_group))
+    fn = _make_block_fn(mode, dim, with_group, exclude_self)
+    return blocked_cogroup(
+        queries.select(*qcols),
+        items.select(*icols),
+        fn,
+        _schema(mode, with_group),
+        queries_per_block=queries_per_block,
+        items_per_block=items_per_block,
     )
 
 

@@ -1,0 +1,57 @@
+"""Bounded-memory frequency summaries.
+
+Heavy hitters use the mergeable Misra-Gries summary: a summary of ``n``
+events with capacity ``c`` undercounts every item by at most ``n / (c + 1)``
+and never overcounts. Each task folds its Arrow batches into one summary per
+group (exact counts of the batch, then a prune to ``c`` counters), and the
+summaries of all tasks are merged with an ordinary keyed sum, so no task ever
+holds more than ``c`` counters per group plus one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summarise(capacity: int):
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for grp, part in pdf.groupby("grp", sort=False):
+                counts = part["item"].value_counts()
+                if grp in state:
+                    counts = state[grp].add(counts, fill_value=0)
+                state[grp] = _prune(counts, capacity)
+        for grp, counts in state.items():
+            yield pd.DataFrame(
+                {"grp": grp, "item": counts.index.astype("int64"), "count": counts.to_numpy().astype("int64")}
+            )
+
+    return fn
+
+
+def misra_gries(events: DataFrame, group: str, item: str, capacity: int) -> DataFrame:
+    """Merged Misra-Gries counters ``group, item, estimate`` per group.
+
+    ``events`` holds one row per event with an integer ``group`` value (for
+    example a day number) and a long ``item``.
+    """
+    src = events.select(F.col(group).cast("long").alias("grp"), F.col(item).cast("long").alias("item"))
+    partial = src.mapInPandas(_summarise(capacity), "grp long, item long, count long")
+    return partial.groupBy("grp", "item").agg(F.sum("count").alias("estimate")).withColumnRenamed(
+        "grp", group
+    ).withColumnRenamed("item", item)

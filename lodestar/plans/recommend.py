@@ -14,10 +14,11 @@ keep the best k, return the titles") run over a whole request table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.category import canonical_group
+from lodestar.functions.text import first_set, first_upper, is_set
 from lodestar.functions.vectors import DIMENSION
 from lodestar.operators import item_vectors as iv
 from lodestar.operators.intake import parse_requests
@@ -101,3 +102,185 @@ def responses(intake: DataFrame, tables: Tables, hit_rows: DataFrame | None = No
 def batch_recommend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return responses(parse_requests(t.requests), t)
+
+
+def recommend_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Display-ready responses: echoed text, status, category group of the
+    first hit, and the ordered titles."""
+    t = Tables(spark, root)
+    r = responses(parse_requests(t.requests), t)
+    first = r.select("query_id", F.try_element_at("recommendations", F.lit(1))["item_id"].alias("_first"))
+    cat = first.join(
+        t.tracks.select(F.col("item_id").alias("_first"), "category"), "_first", "left"
+    )
+    return (
+        r.join(cat.select("query_id", "category"), "query_id", "left")
+        .select(
+            "query_id",
+            "query",
+            "status",
+            F.when(F.col("status") == "ok", canonical_group("category")).alias("category"),
+            F.transform("recommendations", lambda h: F.struct(h["track_name"].alias("track_name"))).alias(
+                "recommendations"
+            ),
+        )
+    )
+
+
+def cosine_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid request with a usable vector against every scorable item."""
+    t = Tables(spark, root)
+    queries = scoring_queries(parse_requests(t.requests), t.query_vectors)
+    items = scoring_items(t.tracks, t.track_vectors)
+    scores = score_blocks(queries, items, mode="all", dim=DIMENSION)
+    return scores.select(
+        F.col("qid").alias("query_id"), F.col("iid").alias("item_id"), "score"
+    )
+
+
+def category_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Top k per request within each canonical category group."""
+    t = Tables(spark, root)
+    queries = scoring_queries(parse_requests(t.requests), t.query_vectors)
+    items = scoring_items(t.tracks, t.track_vectors).join(
+        t.tracks.select(F.col("item_id").alias("iid"), canonical_group("category").alias("grp")),
+        "iid",
+    )
+    ranked = top_k(queries, items, with_group=True, dim=DIMENSION)
+    return ranked.select(
+        F.col("qid").alias("query_id"),
+        F.col("grp").alias("category"),
+        "rank",
+        F.col("iid").alias("item_id"),
+        "score",
+    )
+
+
+def similar_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For every scorable item, its ``n`` most similar other items."""
+    t = Tables(spark, root)
+    items = scoring_items(t.tracks, t.track_vectors)
+    queries = items.select(F.col("iid").alias("qid"), "vec", F.lit(n).alias("k"))
+    cands = score_blocks(queries, items, mode="top", dim=DIMENSION, exclude_self=True)
+    ranked = rank_candidates(cands, n)
+    return ranked.select(
+        F.col("qid").alias("item_id"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("iid").alias("neighbour_id"),
+        "score",
+    )
+
+
+def self_retrieval_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each item when its own (non-zero) vector is the query."""
+    t = Tables(spark, root)
+    items = scoring_items(t.tracks, t.track_vectors)
+    queries = items.filter(F.exists("vec", lambda x: x != 0.0)).select(
+        F.col("iid").alias("qid"), "vec"
+    )
+    parts = score_blocks(queries, items, mode="self", dim=DIMENSION)
+    return parts.groupBy("qid").agg(
+        (F.sum("better") + 1).cast("int").alias("own_rank"),
+        F.sum("twins").cast("int").alias("twin_count"),
+    ).select(F.col("qid").alias("item_id"), "own_rank", "twin_count")
+
+
+def _hits_with_groups(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    h = hits(parse_requests(t.requests), t)
+    groups = t.tracks.select("item_id", canonical_group("category").alias("category"))
+    return t, h, groups
+
+
+def recommend_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per category group: scorable items, how many were ever recommended."""
+    t, h, groups = _hits_with_groups(spark, root)
+    scorable = scoring_items(t.tracks, t.track_vectors).select(F.col("iid").alias("item_id"))
+    per_item = h.groupBy("item_id").agg(F.count("*").alias("n_hits"))
+    return (
+        scorable.join(groups, "item_id")
+        .join(per_item, "item_id", "left")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("items"),
+            F.count("n_hits").alias("recommended"),
+            F.coalesce(F.sum("n_hits"), F.lit(0)).cast("long").alias("hits"),
+        )
+        .select(
+            "category",
+            "items",
+            "recommended",
+            (F.col("recommended") / F.col("items")).alias("share"),
+            "hits",
+        )
+    )
+
+
+def popular_recommended_items(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
+    """The ``top`` items recommended most often, with their first-place count."""
+    t, h, _ = _hits_with_groups(spark, root)
+    counts = h.groupBy("item_id").agg(
+        F.count("*").alias("times"),
+        F.count(F.when(F.col("rank") == 1, True)).alias("firsts"),
+    )
+    best = counts.orderBy(F.col("times").desc(), F.col("item_id").asc()).limit(top)
+    w = Window.orderBy(F.col("times").desc(), F.col("item_id").asc())
+    return (
+        best.withColumn("position", F.row_number().over(w).cast("int"))
+        .join(t.tracks.select("item_id", "track_name"), "item_id", "left")
+        .select("position", "item_id", "track_name", "times", "firsts")
+    )
+
+
+def recommend_with_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One display card per hit, from the item's catalogue row."""
+    t = Tables(spark, root)
+    h = hits(parse_requests(t.requests), t)
+    return h.join(t.tracks, "item_id").select(
+        "query_id",
+        "rank",
+        "item_id",
+        first_set("track_name", default="Untitled").alias("title"),
+        first_set("overview", "artist", default="").alias("description"),
+        first_set("img", default="").alias("image"),
+        first_set("url").alias("link"),
+        F.when(is_set("category"), first_upper("category")).alias("label"),
+    )
+
+
+def recommend_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Per answered request: hits, distinct groups, share of the main group."""
+    t, h, groups = _hits_with_groups(spark, root)
+    per_group = h.join(groups, "item_id").groupBy("query_id", "category").agg(
+        F.count("*").alias("n")
+    )
+    return per_group.groupBy("query_id").agg(
+        F.sum("n").cast("int").alias("hits"),
+        F.count("*").cast("int").alias("groups"),
+        (F.max("n") / F.sum("n")).alias("top_share"),
+    )
+
+
+def open_card_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per opened card: was the item among the request's hits, at what rank."""
+    from lodestar.operators.telemetry import distinct_events, with_action
+
+    t = Tables(spark, root)
+    opens = (
+        with_action(distinct_events(t.ui_events))
+        .filter(
+            (F.col("act") == "open_card") & F.col("query_id").isNotNull() & F.col("item_id").isNotNull()
+        )
+        .select("event_id", "query_id", "item_id", F.col("rank").alias("shown_rank"))
+    )
+    h = hits(parse_requests(t.requests), t).select(
+        "query_id", "item_id", F.col("rank").alias("hit_rank")
+    )
+    return opens.join(h, ["query_id", "item_id"], "left").select(
+        "event_id",
+        "query_id",
+        "item_id",
+        "shown_rank",
+        F.col("hit_rank").isNotNull().alias("in_hits"),
+        "hit_rank",
+    )
