@@ -45,10 +45,15 @@ def scoring_queries(intake: DataFrame, query_vectors: DataFrame) -> DataFrame:
     )
 
 
-def hits(intake: DataFrame, tables: Tables) -> DataFrame:
-    """Long-form hits ``query_id, rank, item_id, score``."""
+def hits(intake: DataFrame, tables: Tables, items: DataFrame | None = None) -> DataFrame:
+    """Long-form hits ``query_id, rank, item_id, score``.
+
+    ``items`` (``iid, vec``) may be passed in when the item side is prepared
+    once and reused, as in the streaming and scheduled jobs.
+    """
     queries = scoring_queries(intake, tables.query_vectors)
-    items = scoring_items(tables.tracks, tables.track_vectors)
+    if items is None:
+        items = scoring_items(tables.tracks, tables.track_vectors)
     ranked = top_k(queries, items, dim=DIMENSION)
     return ranked.select(
         F.col("qid").alias("query_id"), "rank", F.col("iid").alias("item_id"), "score"
@@ -64,10 +69,15 @@ def recommend_hits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def responses(intake: DataFrame, tables: Tables, hit_rows: DataFrame | None = None) -> DataFrame:
+def responses(
+    intake: DataFrame,
+    tables: Tables,
+    hit_rows: DataFrame | None = None,
+    items: DataFrame | None = None,
+) -> DataFrame:
     """One response row per distinct request with status and nested hits."""
     if hit_rows is None:
-        hit_rows = hits(intake, tables)
+        hit_rows = hits(intake, tables, items)
     titled = hit_rows.join(tables.tracks.select("item_id", "track_name"), "item_id")
     nested = titled.groupBy("query_id").agg(
         F.array_sort(
