@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestar.session import ship_package
 from lodestar.sources.tables import read_table
 
 
@@ -15,6 +16,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
