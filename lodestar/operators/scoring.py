@@ -55,11 +55,12 @@ def _top_entries(scores: np.ndarray, kvec: np.ndarray):
     """
     n = scores.shape[1]
     out_r, out_c = [], []
-    for kv in np.unique(kvec):
-        kv = int(min(kv, n))
+    capped = np.minimum(kvec, n)
+    for kv in np.unique(capped):
+        kv = int(kv)
         if kv <= 0:
             continue
-        rows = np.nonzero(np.minimum(kvec, n) == kv)[0]
+        rows = np.nonzero(capped == kv)[0]
         sub = scores[rows]
         if kv < n:
             thr = -np.partition(-sub, kv - 1, axis=1)[:, kv - 1]
