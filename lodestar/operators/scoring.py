@@ -160,22 +160,30 @@ def blocked_cogroup(
     *,
     queries_per_block: int = QUERIES_PER_BLOCK,
     items_per_block: int = ITEMS_PER_BLOCK,
+    max_queries: int | None = None,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Run ``fn(query_block_pdf, item_block_pdf)`` on every pair of blocks.
 
     ``queries`` must have a long ``qid`` column and ``items`` a long ``iid``
     column. Block counts follow the row counts, so each group holds at most
     about ``queries_per_block`` queries and ``items_per_block`` items.
+    ``max_queries`` / ``max_items`` are upper bounds of the row counts (for
+    example the row counts of the source tables, which Parquet keeps in its
+    footers); without them both sides are counted.
     """
     spark = queries.sparkSession
     # Fresh aliases keep the two sides apart when both come from one plan
     # (items scored against themselves).
     q = queries.select([F.col(c).alias(c) for c in queries.columns])
     i = items.select([F.col(c).alias(c) for c in items.columns])
-    q = q.persist(StorageLevel.MEMORY_AND_DISK)
-    i = i.persist(StorageLevel.MEMORY_AND_DISK)
-    n_q = q.count()
-    n_i = i.count()
+    if max_queries is None:
+        q = q.persist(StorageLevel.MEMORY_AND_DISK)
+        max_queries = q.count()
+    if max_items is None:
+        i = i.persist(StorageLevel.MEMORY_AND_DISK)
+        max_items = i.count()
+    n_q, n_i = max_queries, max_items
     parallelism = spark.sparkContext.defaultParallelism
     m = max(1, math.ceil(n_i / items_per_block))
     p = max(1, math.ceil(n_q / queries_per_block), math.ceil(parallelism / m))
@@ -201,6 +209,8 @@ def score_blocks(
     exclude_self: bool = False,
     queries_per_block: int = QUERIES_PER_BLOCK,
     items_per_block: int = ITEMS_PER_BLOCK,
+    max_queries: int | None = None,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Score ``queries(qid, vec[, k])`` against ``items(iid, vec[, grp])``.
 
@@ -219,6 +229,8 @@ def score_blocks(
         _schema(mode, with_group),
         queries_per_block=queries_per_block,
         items_per_block=items_per_block,
+        max_queries=max_queries,
+        max_items=max_items,
     )
 
 

@@ -28,6 +28,21 @@ from lodestar.sources.catalog import Tables
 HIT = "struct<rank:int,item_id:bigint,track_name:string,score:double>"
 
 
+def bounds(tables: Tables) -> dict:
+    """Upper bounds of scored queries and items: one query vector row per
+    scored request and one vector row per scored item at least."""
+    return {
+        "max_queries": tables.rows("query_vectors"),
+        "max_items": tables.rows("track_vectors"),
+    }
+
+
+def item_bounds(tables: Tables) -> dict:
+    """Bounds when items are scored against items."""
+    n = tables.rows("track_vectors")
+    return {"max_queries": n, "max_items": n}
+
+
 def scoring_items(tracks: DataFrame, track_vectors: DataFrame) -> DataFrame:
     """``iid, vec``: unit vector of each catalogue item's latest usable row."""
     return iv.unit_item_vectors(tracks, track_vectors).select(
@@ -54,7 +69,7 @@ def hits(intake: DataFrame, tables: Tables, items: DataFrame | None = None) -> D
     queries = scoring_queries(intake, tables.query_vectors)
     if items is None:
         items = scoring_items(tables.tracks, tables.track_vectors)
-    ranked = top_k(queries, items, dim=DIMENSION)
+    ranked = top_k(queries, items, dim=DIMENSION, **bounds(tables))
     return ranked.select(
         F.col("qid").alias("query_id"), "rank", F.col("iid").alias("item_id"), "score"
     )
@@ -142,7 +157,7 @@ def cosine_scores(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     queries = scoring_queries(parse_requests(t.requests), t.query_vectors)
     items = scoring_items(t.tracks, t.track_vectors)
-    scores = score_blocks(queries, items, mode="all", dim=DIMENSION)
+    scores = score_blocks(queries, items, mode="all", dim=DIMENSION, **bounds(t))
     return scores.select(
         F.col("qid").alias("query_id"), F.col("iid").alias("item_id"), "score"
     )
@@ -156,7 +171,7 @@ def category_recommend(spark: SparkSession, root: str) -> DataFrame:
         t.tracks.select(F.col("item_id").alias("iid"), canonical_group("category").alias("grp")),
         "iid",
     )
-    ranked = top_k(queries, items, with_group=True, dim=DIMENSION)
+    ranked = top_k(queries, items, with_group=True, dim=DIMENSION, **bounds(t))
     return ranked.select(
         F.col("qid").alias("query_id"),
         F.col("grp").alias("category"),
@@ -171,7 +186,7 @@ def similar_items(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     t = Tables(spark, root)
     items = scoring_items(t.tracks, t.track_vectors)
     queries = items.select(F.col("iid").alias("qid"), "vec", F.lit(n).alias("k"))
-    cands = score_blocks(queries, items, mode="top", dim=DIMENSION, exclude_self=True)
+    cands = score_blocks(queries, items, mode="top", dim=DIMENSION, exclude_self=True, **item_bounds(t))
     ranked = rank_candidates(cands, n)
     return ranked.select(
         F.col("qid").alias("item_id"),
@@ -188,7 +203,7 @@ def self_retrieval_check(spark: SparkSession, root: str) -> DataFrame:
     queries = items.filter(F.exists("vec", lambda x: x != 0.0)).select(
         F.col("iid").alias("qid"), "vec"
     )
-    parts = score_blocks(queries, items, mode="self", dim=DIMENSION)
+    parts = score_blocks(queries, items, mode="self", dim=DIMENSION, **item_bounds(t))
     return parts.groupBy("qid").agg(
         (F.sum("better") + 1).cast("int").alias("own_rank"),
         F.sum("twins").cast("int").alias("twin_count"),

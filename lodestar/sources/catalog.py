@@ -16,11 +16,19 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._rows: dict[str, int] = {}
         ship_package(spark)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def rows(self, name: str) -> int:
+        """Row count of a table (answered from Parquet footers), used as an
+        upper bound when sizing blocks."""
+        if name not in self._rows:
+            self._rows[name] = self.read(name).count()
+        return self._rows[name]
+
     @cached_property
     def tracks(self) -> DataFrame:
         return self.read("tracks")
