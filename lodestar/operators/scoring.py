@@ -22,7 +22,10 @@ Block sizes bound the memory of every task; the number of blocks follows the
 row counts, so the same plan works for a thousand items or a hundred million.
 Each query row is replicated to the ``M`` item blocks and each item row to the
 ``P`` query blocks, a fan-out that is sized by the counts and never becomes a
-row per pair.
+row per pair. The replicated volume is about ``Q*N/ITEMS_PER_BLOCK +
+N*Q/QUERIES_PER_BLOCK`` rows, so blocks are large (64 k items, 4 k queries)
+and a task scores its item block in chunks of ``SCORE_CHUNK`` items to keep
+the score matrix small.
 """
 
 from __future__ import annotations
@@ -35,8 +38,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERIES_PER_BLOCK = 1024
-ITEMS_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 4096
+ITEMS_PER_BLOCK = 65536
+SCORE_CHUNK = 4096
 SCORE_DECIMALS = 6
 
 
@@ -79,68 +83,103 @@ def _top_entries(scores: np.ndarray, kvec: np.ndarray):
     return np.concatenate(out_r), np.concatenate(out_c)
 
 
-def _make_block_fn(mode: str, dim: int, with_group: bool, exclude_self: bool = False):
-    def fn(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+def _select_top(qrows: np.ndarray, iids: np.ndarray, scores: np.ndarray, kvec: np.ndarray):
+    """Keep, per query row, the best ``kvec[row]`` candidates (score
+    descending, then item id ascending)."""
+    order = np.lexsort((iids, -scores, qrows))
+    qrows, iids, scores = qrows[order], iids[order], scores[order]
+    pos = np.arange(len(qrows)) - np.searchsorted(qrows, qrows, side="left")
+    keep = pos < kvec[qrows]
+    return qrows[keep], iids[keep], scores[keep]
+
+
+def _make_block_fn(
+    mode: str, dim: int, with_group: bool, exclude_self: bool = False, chunk: int = SCORE_CHUNK
+):
+    """Scoring of one (query block, item block) pair.
+
+    The item block is scored in chunks of ``chunk`` items, so the score
+    matrix in memory is at most ``queries x chunk`` whatever the block size;
+    per-chunk winners are merged into the block's winners.
+    """
+
+    def empty() -> pd.DataFrame:
         if mode == "self":
-            empty = pd.DataFrame(
+            return pd.DataFrame(
                 {"qid": pd.Series([], dtype="int64"), "better": pd.Series([], dtype="int64"),
                  "twins": pd.Series([], dtype="int64")}
             )
-        else:
-            cols = {"qid": pd.Series([], dtype="int64"), "iid": pd.Series([], dtype="int64"),
-                    "score": pd.Series([], dtype="float64")}
-            if mode == "top":
-                cols["k"] = pd.Series([], dtype="int32")
-            if with_group:
-                cols["grp"] = pd.Series([], dtype="object")
-            empty = pd.DataFrame(cols)
+        cols = {"qid": pd.Series([], dtype="int64"), "iid": pd.Series([], dtype="int64"),
+                "score": pd.Series([], dtype="float64")}
+        if mode == "top":
+            cols["k"] = pd.Series([], dtype="int32")
+        if with_group:
+            cols["grp"] = pd.Series([], dtype="object")
+        return pd.DataFrame(cols)
+
+    def fn(qpdf: pd.DataFrame, ipdf: pd.DataFrame):
         if qpdf.empty or ipdf.empty:
-            return empty
+            return empty()
         ipdf = ipdf.sort_values("iid", kind="stable")
         qids = qpdf["qid"].to_numpy(dtype=np.int64)
-        iids = ipdf["iid"].to_numpy(dtype=np.int64)
+        all_iids = ipdf["iid"].to_numpy(dtype=np.int64)
         Q = _matrix(qpdf["vec"], dim)
-        I = _matrix(ipdf["vec"], dim)
-        S = np.round(Q @ I.T, SCORE_DECIMALS)
-        if mode == "all":
-            return pd.DataFrame(
-                {"qid": np.repeat(qids, len(iids)), "iid": np.tile(iids, len(qids)),
-                 "score": S.reshape(-1)}
-            )
+        I_all = _matrix(ipdf["vec"], dim)
+        groups_all = ipdf["grp"].to_numpy(dtype=object) if with_group else None
+        kvec = qpdf["k"].to_numpy(dtype=np.int64) if mode == "top" else None
         if mode == "self":
             own = np.round(np.einsum("ij,ij->i", Q, Q), SCORE_DECIMALS)
-            higher = S > own[:, None]
-            equal = S == own[:, None]
-            before = equal & (iids[None, :] < qids[:, None])
-            twins = equal & (iids[None, :] != qids[:, None])
-            return pd.DataFrame(
-                {"qid": qids, "better": (higher | before).sum(axis=1).astype(np.int64),
-                 "twins": twins.sum(axis=1).astype(np.int64)}
-            )
-        kvec = qpdf["k"].to_numpy(dtype=np.int64)
-        if exclude_self:
-            S[qids[:, None] == iids[None, :]] = -np.inf
-        if not with_group:
-            r, c = _top_entries(S, kvec)
-            if exclude_self:
-                keep = np.isfinite(S[r, c])
-                r, c = r[keep], c[keep]
-            return pd.DataFrame(
-                {"qid": qids[r], "iid": iids[c], "score": S[r, c], "k": kvec[r].astype(np.int32)}
-            )
-        groups = ipdf["grp"].to_numpy(dtype=object)
+            better = np.zeros(len(qids), dtype=np.int64)
+            twins = np.zeros(len(qids), dtype=np.int64)
         parts = []
-        for g in pd.unique(groups):
-            cols_g = np.nonzero(groups == g)[0]
-            r, c = _top_entries(S[:, cols_g], kvec)
-            c = cols_g[c]
-            parts.append(
-                pd.DataFrame(
-                    {"qid": qids[r], "iid": iids[c], "score": S[r, c],
-                     "k": kvec[r].astype(np.int32), "grp": g}
-                )
-            )
-        return pd.concat(parts, ignore_index=True) if parts else empty
+        for lo in range(0, len(all_iids), chunk):
+            iids = all_iids[lo : lo + chunk]
+            S = np.round(Q @ I_all[lo : lo + chunk].T, SCORE_DECIMALS)
+            if mode == "all":
+                parts.append(pd.DataFrame(
+                    {"qid": np.repeat(qids, len(iids)), "iid": np.tile(iids, len(qids)), "score": S.reshape(-1)}
+                ))
+                continue
+            if mode == "self":
+                equal = S == own[:, None]
+                better += ((S > own[:, None]) | (equal & (iids[None, :] < qids[:, None]))).sum(axis=1)
+                twins += (equal & (iids[None, :] != qids[:, None])).sum(axis=1)
+                continue
+            if exclude_self:
+                S[qids[:, None] == iids[None, :]] = -np.inf
+            if not with_group:
+                r, c = _top_entries(S, kvec)
+                if exclude_self:
+                    keep = np.isfinite(S[r, c])
+                    r, c = r[keep], c[keep]
+                parts.append((r, iids[c], S[r, c], None))
+                continue
+            groups = groups_all[lo : lo + chunk]
+            for g in pd.unique(groups):
+                cols_g = np.nonzero(groups == g)[0]
+                r, c = _top_entries(S[:, cols_g], kvec)
+                c = cols_g[c]
+                parts.append((r, iids[c], S[r, c], g))
+        if mode == "self":
+            return pd.DataFrame({"qid": qids, "better": better, "twins": twins})
+        if mode == "all":
+            return pd.concat(parts, ignore_index=True) if parts else empty()
+        if not parts:
+            return empty()
+        out = []
+        keys = [None] if not with_group else pd.unique(np.array([p[3] for p in parts], dtype=object))
+        for g in keys:
+            sel = [p for p in parts if p[3] == g] if with_group else parts
+            r = np.concatenate([p[0] for p in sel])
+            ii = np.concatenate([p[1] for p in sel])
+            sc = np.concatenate([p[2] for p in sel])
+            if len(sel) > 1:
+                r, ii, sc = _select_top(r, ii, sc, kvec)
+            frame = {"qid": qids[r], "iid": ii, "score": sc, "k": kvec[r].astype(np.int32)}
+            if with_group:
+                frame["grp"] = g
+            out.append(pd.DataFrame(frame))
+        return pd.concat(out, ignore_index=True)
 
     return fn
 
@@ -211,6 +250,7 @@ def score_blocks(
     items_per_block: int = ITEMS_PER_BLOCK,
     max_queries: int | None = None,
     max_items: int | None = None,
+    chunk: int = SCORE_CHUNK,
 ) -> DataFrame:
     """Score ``queries(qid, vec[, k])`` against ``items(iid, vec[, grp])``.
 
@@ -221,7 +261,7 @@ def score_blocks(
     """
     qcols = ["qid", "vec"] + (["k"] if mode == "top" else [])
     icols = ["iid", "vec"] + (["grp"] if with_group else [])
-    fn = _make_block_fn(mode, dim, with_group, exclude_self)
+    fn = _make_block_fn(mode, dim, with_group, exclude_self, chunk)
     return blocked_cogroup(
         queries.select(*qcols),
         items.select(*icols),

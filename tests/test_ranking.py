@@ -69,7 +69,10 @@ def test_block_layout_does_not_change_results(spark):
     many = sorted(
         tuple(r) for r in top_k(queries, items, dim=8, queries_per_block=7, items_per_block=50).collect()
     )
-    assert one == many
+    chunked = sorted(
+        tuple(r) for r in top_k(queries, items, dim=8, items_per_block=120, chunk=16).collect()
+    )
+    assert one == many == chunked
     # brute force
     Q = {r.qid: np.array(r.vec) for r in queries.collect()}
     I = {r.iid: np.array(r.vec) for r in items.collect()}
@@ -108,3 +111,18 @@ def test_ranking_window_is_cut_early(spark, data_dir):
     assert "Window" in plan
     scan = recommend.recommend_hits(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in scan or "FileScan" in scan
+
+
+def test_chunked_group_and_self_modes_match_unchunked(spark):
+    from lodestar.operators.scoring import score_blocks
+
+    items = _random_vectors(spark, 150, 6, 8).select(
+        F.col("id").alias("iid"), "vec", F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("grp")
+    )
+    queries = items.select(F.col("iid").alias("qid"), "vec", F.lit(4).alias("k"))
+    a = sorted(map(tuple, top_k(queries, items, with_group=True, dim=6).collect()))
+    b = sorted(map(tuple, top_k(queries, items, with_group=True, dim=6, chunk=7).collect()))
+    assert a == b
+    s1 = sorted(map(tuple, score_blocks(queries.drop("k"), items.drop("grp"), mode="self", dim=6).collect()))
+    s2 = sorted(map(tuple, score_blocks(queries.drop("k"), items.drop("grp"), mode="self", dim=6, chunk=9).collect()))
+    assert s1 == s2
