@@ -42,6 +42,7 @@ QUERIES_PER_BLOCK = 4096
 ITEMS_PER_BLOCK = 65536
 SCORE_CHUNK = 4096
 SCORE_DECIMALS = 6
+GROUPS_PER_CORE = 4
 
 
 def _matrix(series: pd.Series, width: int) -> np.ndarray:
@@ -201,6 +202,7 @@ def blocked_cogroup(
     items_per_block: int = ITEMS_PER_BLOCK,
     max_queries: int | None = None,
     max_items: int | None = None,
+    groups_per_core: int = GROUPS_PER_CORE,
 ) -> DataFrame:
     """Run ``fn(query_block_pdf, item_block_pdf)`` on every pair of blocks.
 
@@ -225,7 +227,9 @@ def blocked_cogroup(
     n_q, n_i = max_queries, max_items
     parallelism = spark.sparkContext.defaultParallelism
     m = max(1, math.ceil(n_i / items_per_block))
-    p = max(1, math.ceil(n_q / queries_per_block), math.ceil(parallelism / m))
+    # Several block pairs per core: groups are hashed to shuffle partitions,
+    # and more, smaller groups even out the load. Block sizes stay upper bounds.
+    p = max(1, math.ceil(n_q / queries_per_block), math.ceil(groups_per_core * parallelism / m))
     p = min(p, max(1, n_q))
     # Both sides must carry block ids of the same type, or the co-grouping
     # shuffle hashes equal ids to different partitions.
