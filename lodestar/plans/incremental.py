@@ -25,8 +25,12 @@ from lodestar.streaming.microbatch import read_output, read_text, unseen, write_
 RESPONSE_COLUMNS = ["query_id", "query", "k", "status", "recommendations"]
 
 
-def run_once(spark: SparkSession, root: str, job: str, run_id: int, cutoff: dt.datetime) -> None:
-    """One scheduled run up to ``cutoff`` (inclusive)."""
+def run_once(
+    spark: SparkSession, root: str, job: str, run_id: int, cutoff: dt.datetime, commit: bool = True
+) -> None:
+    """One scheduled run up to ``cutoff`` (inclusive). ``commit=False`` stops
+    after the output is written and before the high-water mark is stored, as a
+    run that fails at that point would."""
     out, quarantine, mark = f"{job}/responses", f"{job}/quarantine", f"{job}/_high_water_mark"
     t = Tables(spark, root)
     hwm = read_text(spark, mark)
@@ -38,12 +42,14 @@ def run_once(spark: SparkSession, root: str, job: str, run_id: int, cutoff: dt.d
     resp = responses(fresh.drop("day"), t, items=scoring_items(t.tracks, t.track_vectors))
     write_batch(resp.join(fresh.select("query_id", "day"), "query_id"), out, run_id, ["day"])
     write_batch(fresh.filter("not valid"), quarantine, run_id, ["day"])
-    write_text(spark, mark, cutoff.isoformat())
+    if commit:
+        write_text(spark, mark, cutoff.isoformat())
 
 
 def incremental_batch_recommend(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
-    """Cover the request log with ``runs`` scheduled runs, including one that
-    is repeated as if it had failed after writing, and return the output."""
+    """Cover the request log with ``runs`` scheduled runs and return the
+    output. The second run is first cut short after writing its output (as a
+    failed run), then repeated; the third is repeated after it succeeded."""
     job = scratch_path(spark, "incremental")
     bounds = Tables(spark, root).requests.agg(F.min("received_at"), F.max("received_at")).first()
     lo, hi = bounds[0], bounds[1]
@@ -52,7 +58,9 @@ def incremental_batch_recommend(spark: SparkSession, root: str, runs: int = 4) -
     step = (hi - lo) / runs
     cutoffs = [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
     for run_id, cutoff in enumerate(cutoffs):
-        run_once(spark, root, job, run_id, cutoff)
         if run_id == 1:
+            run_once(spark, root, job, run_id, cutoff, commit=False)
+        run_once(spark, root, job, run_id, cutoff)
+        if run_id == 2:
             run_once(spark, root, job, run_id, cutoff)
     return read_output(spark, f"{job}/responses", RESPONSE_COLUMNS)

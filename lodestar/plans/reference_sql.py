@@ -629,3 +629,34 @@ s AS (SELECT q.query_id, q.k, i.item_id, {cosine('q.e', 'i.e')} AS score FROM qv
 r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, item_id) AS rank FROM s)
 SELECT query_id, rank::INTEGER AS rank, item_id, score FROM r WHERE rank <= k
 """
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH {_EV},
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(ts) AS start,
+  count(*) FILTER (WHERE act = 'send') AS sends, count(*) FILTER (WHERE act = 'open_card') AS opens,
+  count(*) FILTER (WHERE act = 'like') AS likes, count(*) FILTER (WHERE act = 'dismiss') AS dismisses,
+  count(*) FILTER (WHERE act = 'new_chat') AS resets,
+  coalesce(max(epoch_us(ts)) FILTER (WHERE act IN ('open_card', 'like')) > min(epoch_us(ts)) FILTER (WHERE act = 'send'), false) AS engaged_after_send
+FROM n GROUP BY user_id, sid
+"""
+
+CATEGORY_ENGAGEMENT_SQL = f"""
+WITH {_EV}
+SELECT {canonical('t.category')} AS category,
+  count(*) FILTER (WHERE act = 'open_card') AS opens, count(*) FILTER (WHERE act = 'like') AS likes,
+  count(*) FILTER (WHERE act = 'dismiss') AS dismisses, count(DISTINCT e.user_id) AS users,
+  CASE WHEN count(*) FILTER (WHERE act = 'open_card') > 0
+       THEN count(*) FILTER (WHERE act = 'like') / count(*) FILTER (WHERE act = 'open_card') END AS like_rate
+FROM e JOIN tracks t USING (item_id) WHERE act IN ('open_card', 'like', 'dismiss') GROUP BY 1
+"""
+
+REQUEST_DELAY_DAILY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (query_id) *, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM requests)
+SELECT {utc_day('ts')} AS day, count(*) AS requests, quantile_disc(delay, 0.5) AS p50,
+  quantile_disc(delay, 0.95) AS p95, count(*) FILTER (WHERE delay > 300) AS late
+FROM r GROUP BY 1
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.category import canonical_group
 from lodestar.functions.time import utc_day, utc_hour
 from lodestar.functions.vectors import DIMENSION, scale_to_unit
 from lodestar.operators import sequence as S
@@ -202,3 +203,44 @@ def personal_recommend(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     return rank_candidates(unseen, n).select(
         F.col("qid").alias("user_id"), F.col("rank").cast("int"), F.col("iid").alias("item_id"), "score"
     )
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per 30-minute session: sends, card opens, likes, dismisses and resets,
+    and whether a send was followed by an open or like in the same session."""
+    e = with_action(distinct_events(Tables(spark, root).ui_events))
+    s = sessions(e)
+    t = F.unix_micros("ts")
+    agg = s.groupBy("user_id", "session").agg(
+        F.min("ts").alias("start"),
+        F.count(F.when(F.col("act") == "send", True)).alias("sends"),
+        F.count(F.when(F.col("act") == "open_card", True)).alias("opens"),
+        F.count(F.when(F.col("act") == "like", True)).alias("likes"),
+        F.count(F.when(F.col("act") == "dismiss", True)).alias("dismisses"),
+        F.count(F.when(F.col("act") == "new_chat", True)).alias("resets"),
+        F.min(F.when(F.col("act") == "send", t)).alias("_first_send"),
+        F.max(F.when(F.col("act").isin("open_card", "like"), t)).alias("_last_engaged"),
+    )
+    return agg.select(
+        "user_id", "start", "sends", "opens", "likes", "dismisses", "resets",
+        F.coalesce(F.col("_last_engaged") > F.col("_first_send"), F.lit(False)).alias("engaged_after_send"),
+    )
+
+
+def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per category group of the touched item: opens, likes, dismisses,
+    distinct users and like rate."""
+    t = Tables(spark, root)
+    e = _events(spark, root).filter(F.col("act").isin("open_card", "like", "dismiss"))
+    groups = t.tracks.select("item_id", canonical_group("category").alias("category"))
+    return (
+        e.join(groups, "item_id")
+        .groupBy("category")
+        .agg(
+            F.count(F.when(F.col("act") == "open_card", True)).alias("opens"),
+            F.count(F.when(F.col("act") == "like", True)).alias("likes"),
+            F.count(F.when(F.col("act") == "dismiss", True)).alias("dismisses"),
+            F.countDistinct("user_id").alias("users"),
+        )
+        .withColumn("like_rate", F.when(F.col("opens") > 0, F.col("likes") / F.col("opens")))
+    )
