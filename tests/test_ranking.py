@@ -24,6 +24,7 @@ def _catalogue(spark):
         (6, vec(0.0, 2.0), at(0)),               # older usable row of item 6 is used for scoring
         (9, vec(1.0), at(1)),                    # not in the catalogue
     ]
+    # made-up request bodies for the test
     bodies = [(101, '{"text": "a"}'), (102, '{"text": "b", "k": 0}'), (103, '{"text": "c", "k": 100}'),
               (104, '{"text": "d", "k": 2}'), (105, '{"text": "e", "k": -1}'), (106, '{"text": "f"}')]
     requests = [(q, 7, 1, at(i), at(i), b) for i, (q, b) in enumerate(bodies)]

@@ -12,6 +12,7 @@ def _requests(bodies):
 
 
 def test_intake_types_and_reasons(spark):
+    # made-up request bodies for the test, some deliberately broken
     bodies = [
         '{"text": "a", "k": 5}',
         '{"text": " a ", "k": "7"}',
@@ -74,6 +75,7 @@ def test_cards_pick_the_first_set_field(spark):
     def c(**kw):
         return tuple(kw.get(f) for f in card)
 
+    # made-up chat turns and cards for the test
     items = [
         c(title="", track_name="x", desc=None, overview="o", img=None, poster="p"),
         c(),
@@ -90,6 +92,7 @@ def test_cards_pick_the_first_set_field(spark):
 
 
 def test_turn_pairs_keep_orphan_answers_and_unanswered(spark):
+    # made-up chat turns for the test
     msgs = [
         (1, 0, 7, at(0), "ai", None, None, []),
         (1, 1, 7, at(1), "user", "q1", None, None),

@@ -12,6 +12,7 @@ from tables import at, write_tables
 
 
 def test_admission_accepts_first_and_third_of_a_burst(spark):
+    # made-up requests for the test
     bodies = '{"text": "a"}'
     rows = [(1, 7, 1, at(0.0), at(0.0), bodies), (2, 7, 1, at(0.3), at(0.3), bodies),
             (3, 7, 1, at(0.6), at(0.6), bodies), (4, 8, 2, at(0.1), at(0.1), bodies),
