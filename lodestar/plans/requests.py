@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import strip_blank
 from lodestar.functions.time import utc_day
+from lodestar.operators import sequence as S
 from lodestar.operators.admission import admit
 from lodestar.operators.intake import parse_requests
 from lodestar.sources.catalog import Tables
@@ -61,17 +62,14 @@ def request_delay_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of sending: requests, nearest-rank p50 and p95 of the
     delay from send to arrival in seconds, and requests later than 5 minutes.
 
-    Equal delays are counted first, so no day's delays are gathered in one
-    list."""
+    Equal delays are counted first and the nearest rank is found with a
+    running count in one-second delay buckets, so no day's delays are
+    gathered in one list or one task."""
     r = Tables(spark, root).requests.dropDuplicates(["query_id"])
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     counts = r.groupBy(utc_day("ts").alias("day"), delay.alias("delay")).agg(F.count("*").alias("n"))
-    w_total = Window.partitionBy("day")
-    w_run = w_total.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("n").over(w_run)).withColumn("total", F.sum("n").over(w_total))
-    return cum.groupBy("day").agg(
-        F.first("total").cast("long").alias("requests"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("total") * 0.5), F.col("delay"))).alias("p50"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("total") * 0.95), F.col("delay"))).alias("p95"),
-        F.sum(F.when(F.col("delay") > 300.0, F.col("n")).otherwise(F.lit(0))).cast("long").alias("late"),
+    q = S.nearest_rank(counts, "day", "delay", "n", {"p50": 0.5, "p95": 0.95}, 1.0)
+    late = counts.groupBy("day").agg(
+        F.sum(F.when(F.col("delay") > 300.0, F.col("n")).otherwise(F.lit(0))).cast("long").alias("late")
     )
+    return q.join(late, "day").select("day", F.col("total").alias("requests"), "p50", "p95", "late")
