@@ -57,3 +57,29 @@ def test_bucketed_running_count_equals_one_window_under_a_hot_key(spark):
     w2 = Window.partitionBy("user_id").orderBy("ts", "id")
     exp2 = df.select("id", F.lag("t").over(w2).alias("p"))
     assert sorted(map(tuple, prev.collect())) == sorted(map(tuple, exp2.collect()))
+
+
+def test_admission_segments_equal_the_sequential_rule_for_a_continuous_sender(spark):
+    from lodestar.operators.admission import admit
+
+    rng = np.random.default_rng(11)
+    rows = []
+    qid = 0
+    for user, n in [(7, 3000), (8, 200), (9, 50)]:
+        t = 0
+        for _ in range(n):
+            t += int(rng.integers(0, 900_000))
+            qid += 1
+            rows.append((qid, user, t))
+    pdf = pd.DataFrame(rows, columns=["query_id", "user_id", "t"])
+    df = spark.createDataFrame(pdf).select("query_id", "user_id", F.timestamp_micros("t").alias("ts"))
+    got = {r.query_id: r.accepted for r in admit(df, segment_micros=2_000_000).collect()}
+    expected = {}
+    for _, g in pdf.sort_values(["user_id", "t", "query_id"]).groupby("user_id"):
+        last = None
+        for q, t in zip(g.query_id, g.t):
+            ok = last is None or t - last >= 600_000
+            if ok:
+                last = t
+            expected[q] = ok
+    assert got == expected
