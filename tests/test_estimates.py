@@ -55,3 +55,14 @@ def test_category_inference_held_out_accuracy(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     acc = learning.held_out_accuracy(learning.infer_missing_category(spark, root)).first()
     assert acc.held_out_items > 0 and acc.accuracy >= 0.85
+
+
+def test_written_index_gives_the_same_recommendations(spark, data_dir):
+    import tempfile
+
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="index-")
+    vector_index.run_build_index(spark, root, folder)
+    fitted = sorted(map(tuple, vector_index.cluster_index_recommend(spark, root).collect()))
+    loaded = sorted(map(tuple, vector_index.cluster_index_recommend(spark, root, index=folder).collect()))
+    assert fitted == loaded
