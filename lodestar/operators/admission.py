@@ -8,16 +8,22 @@ plain ``lag`` cannot decide it.
 
 Parallel exact form, which also splits a user who sends without pause:
 
-1. each user's requests are cut into time segments of ``segment`` length and
-   every (user, segment) is summarised on its own (grouped pandas). Entering
+0. a request that comes at least ``busy`` after the user's previous request
+   is always accepted (the last accepted one is no later than that previous
+   request); it starts an independent *chain*. Chain numbers come from the
+   bucketed sequence helpers, and chains of one request - nearly all of them
+   - are decided without Python;
+1. the requests of longer chains are cut into time segments of ``segment``
+   length and every (chain, segment) is summarised on its own (grouped
+   pandas). Entering
    a segment, the only thing that matters is which request is the first one
    at or after ``last accepted + busy``; that request lies in the segment's
    first ``busy`` of time (or is the first one after it). For each such
    possible first request the summary keeps the time of the last request the
    rule would then accept in the segment (the "exit");
-2. one pass per user over the segment summaries (one small row per active
+2. one pass per chain over its segment summaries (one small row per
    segment) picks the actual entry of every segment;
-3. each (user, segment) marks its accepted requests from its entry.
+3. each (chain, segment) marks its accepted requests from its entry.
 
 Within a segment, ``next[i]`` is the first request at least ``busy`` after
 request ``i``; the accepted requests from an entry ``j`` are ``j, next[j],
@@ -31,6 +37,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators import sequence as S
+
 BUSY_MICROS = 600_000
 SEGMENT_MICROS = 60_000_000
 
@@ -56,7 +64,7 @@ def _summarise(busy: int, segment: int):
         jmax = int(np.searchsorted(t, seg * segment + busy, side="left"))
         exits = [int(t[last[j]]) if j < n else -1 for j in range(jmax + 1)]
         return pd.DataFrame(
-            {"user_id": [pdf["user_id"].iloc[0]], "_seg": [seg],
+            {"user_id": [pdf["user_id"].iloc[0]], "_chain": [pdf["_chain"].iloc[0]], "_seg": [seg],
              "head": [t[:jmax].tolist()], "exits": [exits]}
         )
 
@@ -74,7 +82,10 @@ def _entries(busy: int):
             chosen.append(j)
             if exits[j] >= 0:
                 last = int(exits[j])
-        return pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "_seg": pdf["_seg"].to_numpy(), "_entry": chosen})
+        return pd.DataFrame(
+            {"user_id": pdf["user_id"].to_numpy(), "_chain": pdf["_chain"].to_numpy(),
+             "_seg": pdf["_seg"].to_numpy(), "_entry": chosen}
+        )
 
     return fn
 
@@ -102,22 +113,29 @@ def admit(requests: DataFrame, busy_micros: int = BUSY_MICROS, segment_micros: i
     """
     if segment_micros < busy_micros:
         raise ValueError("segments must be at least as long as the busy interval")
-    r = requests.select(
-        "query_id", "user_id", "ts",
-        F.unix_micros("ts").alias("_t"),
-        F.floor(F.unix_micros("ts") / F.lit(segment_micros)).cast("long").alias("_seg"),
+    r = requests.select("query_id", "user_id", "ts", F.unix_micros("ts").alias("_t"))
+    r = S.with_bucket(r, "ts")
+    r = S.previous_value(r, ["user_id"], ["ts", "query_id"], "_t", "_prev_t")
+    starts = F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) >= F.lit(busy_micros))
+    r = S.running_count(r, ["user_id"], ["ts", "query_id"], starts, "_chain")
+    sizes = r.groupBy("user_id", "_chain").agg(F.count("*").alias("_size"))
+    r = r.join(sizes, ["user_id", "_chain"])
+    single = r.filter(F.col("_size") == 1).select("query_id", F.lit(True).alias("accepted"))
+    rows = r.filter(F.col("_size") > 1).select(
+        "query_id", "user_id", "_chain", "_t",
+        F.floor(F.col("_t") / F.lit(segment_micros)).cast("long").alias("_seg"),
     )
-    rows = r.select("query_id", "user_id", "_t", "_seg")
-    summaries = rows.groupBy("user_id", "_seg").applyInPandas(
+    keys = ["user_id", "_chain"]
+    summaries = rows.groupBy(*keys, "_seg").applyInPandas(
         _summarise(busy_micros, segment_micros),
-        "user_id long, _seg long, head array<long>, exits array<long>",
+        "user_id long, _chain long, _seg long, head array<long>, exits array<long>",
     )
-    entries = summaries.groupBy("user_id").applyInPandas(
-        _entries(busy_micros), "user_id long, _seg long, _entry long"
+    entries = summaries.groupBy(*keys).applyInPandas(
+        _entries(busy_micros), "user_id long, _chain long, _seg long, _entry long"
     )
-    decided = (
-        rows.join(entries, ["user_id", "_seg"])
-        .groupBy("user_id", "_seg")
+    bursts = (
+        rows.join(entries, [*keys, "_seg"])
+        .groupBy(*keys, "_seg")
         .applyInPandas(_mark(busy_micros), "query_id long, accepted boolean")
     )
-    return r.select("query_id", "user_id", "ts").join(decided, "query_id")
+    return requests.select("query_id", "user_id", "ts").join(single.unionByName(bursts), "query_id")

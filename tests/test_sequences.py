@@ -65,10 +65,11 @@ def test_admission_segments_equal_the_sequential_rule_for_a_continuous_sender(sp
     rng = np.random.default_rng(11)
     rows = []
     qid = 0
-    for user, n in [(7, 3000), (8, 200), (9, 50)]:
+    # user 7 never pauses 600 ms: one chain of 3,000 sends over many segments
+    for user, n, gap in [(7, 3000, 590_000), (8, 200, 900_000), (9, 50, 900_000)]:
         t = 0
         for _ in range(n):
-            t += int(rng.integers(0, 900_000))
+            t += int(rng.integers(0, gap))
             qid += 1
             rows.append((qid, user, t))
     pdf = pd.DataFrame(rows, columns=["query_id", "user_id", "t"])
