@@ -127,3 +127,19 @@ def test_chunked_group_and_self_modes_match_unchunked(spark):
     s1 = sorted(map(tuple, score_blocks(queries.drop("k"), items.drop("grp"), mode="self", dim=6).collect()))
     s2 = sorted(map(tuple, score_blocks(queries.drop("k"), items.drop("grp"), mode="self", dim=6, chunk=9).collect()))
     assert s1 == s2
+
+
+def test_retrieval_plans_have_no_pair_joins(spark, data_dir):
+    from lodestar.plans import telemetry, text
+
+    root = os.path.join(data_dir, "sf0.001")
+    for df in (
+        recommend.recommend_hits(spark, root),
+        recommend.batch_recommend(spark, root),
+        recommend.similar_items(spark, root),
+        text.text_recommend(spark, root),
+        telemetry.personal_recommend(spark, root),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan
