@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_bpe, personal_data, quality_rules, simhash, source_mix
+from lodestar.llm import byte_bpe, language_id, personal_data, quality_classifier, quality_rules, simhash, source_mix
 from lodestar.sources.tables import table_path
 
 
@@ -70,3 +70,20 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform(by_format, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_format).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def text_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A score of each text's quality, learned from four fifths of the labelled documents."""
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality").distinct()
+    texts = documents(spark, root).select("doc_id", "text")
+    known = texts.where(~is_held_out(5, 0)).join(labels, "doc_id")
+    scored = quality_classifier.score_documents(texts, quality_classifier.fit(known, "text", "quality"))
+    return scored.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each text, learned from four fifths of the documents."""
+    texts = documents(spark, root)
+    model = language_id.fit(texts.where(~is_held_out(5, 0)), "text", "lang")
+    found = texts.select("doc_id", is_held_out(5, 0).alias("held_out"), language_id.identifier(spark, model)("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
