@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_bpe, language_id, personal_data, quality_classifier, quality_rules, simhash, source_mix
+from lodestar.llm import byte_bpe, language_id, lattice_lm, personal_data, quality_classifier, quality_rules, simhash, source_mix, top_products
 from lodestar.sources.tables import table_path
 
 
@@ -87,3 +87,14 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit(texts.where(~is_held_out(5, 0)), "text", "lang")
     found = texts.select("doc_id", is_held_out(5, 0).alias("held_out"), language_id.identifier(spark, model)("text").alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    return top_products.top_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each text, learned from six sevenths of the documents."""
+    return lattice_lm.score_documents(documents(spark, root), tokenizer_file("piece_bpe_32k.model"), is_held_out(7, 2))
