@@ -116,7 +116,7 @@ def parts_of(documents: DataFrame, text: str, id: str, held_out: Column) -> Data
         places, times, sizes = [], [], []
         for _, out, words in rows:
             counts = Counter(words)
-            new = counts.keys() - place.keys()
+            new = [w for w in counts if w not in place]
             place.update(zip(new, range(len(place), len(place) + len(new))))
             places.append(np.fromiter(map(place.__getitem__, counts), "<i4", len(counts)))
             times.append(np.fromiter(counts.values(), "<i4", len(counts)))
@@ -201,7 +201,7 @@ def score_documents(documents: DataFrame, model: str, held_out: Column, text: st
         return pd.Series(word_log_probabilities(column.tolist(), pieces, log_probabilities(pieces.count)) / np.log(10))
 
     scored = words.select("word", "c", lattice("word").alias("log_p"))
-    back = listed.select("part", "place", "words").join(scored, F.col("words") == F.col("word")).select("part", "place", "c", "log_p")
+    back = listed.select("part", "place", "words").join(scored, F.col("words") == F.col("word")).select(F.col("part").alias("of_part"), "place", "c", "log_p")
     floor, end_base = np.log10(train_tokens + 1.0) + np.log10(distinct + 1.0), float(np.log10(learned + 1))
 
     def add_up(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
@@ -226,4 +226,4 @@ def score_documents(documents: DataFrame, model: str, held_out: Column, text: st
 
     result = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     texts = parts.select("part", "ids", "null_ids", "held_out", "sizes", "places", "times")
-    return texts.groupBy("part").cogroup(back.groupBy("part")).applyInPandas(add_up, result).withColumnRenamed("id", id)
+    return texts.groupBy("part").cogroup(back.groupBy("of_part")).applyInPandas(add_up, result).withColumnRenamed("id", id)
