@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import byte_bpe, language_id, lattice_lm, personal_data, quality_classifier, quality_rules, simhash, source_mix, top_products
+from lodestar.llm import byte_bpe, language_id, lattice_lm, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, source_mix, top_products
 from lodestar.sources.tables import table_path
 
 
@@ -98,3 +98,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each text, learned from six sevenths of the documents."""
     return lattice_lm.score_documents(documents(spark, root), tokenizer_file("piece_bpe_32k.model"), is_held_out(7, 2))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Each text without the passages of 200 bytes and more that occur elsewhere too."""
+    cleaned = repeated_passages.remove_repeated_passages(documents(spark, root).select("doc_id", "text"), length=200)
+    return cleaned.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.remaining", 256).alias("kept_sha256"))
