@@ -142,7 +142,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
     anywhere else, in the same text or another. All rows and columns stay; null
     counts as empty, and texts shorter than ``length`` stay whole.
     """
-    spans = repeated_spans(documents, text, length).groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    spans = repeated_spans(documents, text, length).groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeated_spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, remaining binary")
     def remove(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
@@ -159,6 +159,6 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
             out.append((len(data), len(data) - len(rest), runs, rest))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "remaining"])
 
-    joined = documents.withColumn("hash_of_text", F.xxhash64(text)).join(spans, F.col("hash_of_text") == F.col("text_hash"), "left")
-    removed: Column = remove(F.col(text), F.col("spans.first"), F.col("spans.last"))
+    joined = documents.withColumn("repeated_hash", F.xxhash64(text)).join(spans.withColumnRenamed("text_hash", "spans_hash"), F.col("repeated_hash") == F.col("spans_hash"), "left")
+    removed: Column = remove(F.col(text), F.col("repeated_spans.first"), F.col("repeated_spans.last"))
     return joined.withColumn(to, removed).select(*(c for c in documents.columns if c != to), to)

@@ -105,14 +105,8 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.mapInPandas(link, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``id``, ``fingerprint`` (a long) and ``component_id`` of every document:
-    the smallest id that links reach from it, its own included.
-
-    Texts without words have fingerprint 0 and are linked like any other. Rows
-    with the same id stay apart; null ids are grouped but never name a group
-    that has another id.
-    """
+def grouped(documents: DataFrame, id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """``id``, ``text_hash``, ``print``, ``component_id`` and ``root``, which names the group for certain."""
     ship_package(documents.sparkSession)
     width = shingle
 
@@ -120,13 +114,24 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
 
-    printed = cut_lineage(documents.select(F.col(id).alias("id"), prints(F.col(text)).alias("print")))
+    printed = cut_lineage(documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), prints(F.col(text)).alias("print")))
     distinct = printed.groupBy("print").agg(F.min("id").alias("least_id"))
     roots = smallest_reachable(close_fingerprints(distinct, distance))
-    grouped = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    smallest = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("print", "component_id")
-    return printed.join(named, "print").select(F.col("id").alias(id), F.col("print").alias("fingerprint"), "component_id")
+    linked = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return printed.join(linked.join(smallest, "root").select("print", "root", "component_id"), "print")
+
+
+def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``id``, ``fingerprint`` (a long) and ``component_id`` of every document:
+    the smallest id that links reach from it, its own included.
+
+    Texts without words have fingerprint 0 and are linked like any other. Rows
+    with the same id stay apart; null ids are grouped but never name a group
+    that has another id.
+    """
+    found = grouped(documents, id, text, shingle, distance)
+    return found.select(F.col("id").alias(id), F.col("print").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -135,7 +140,8 @@ def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "
     Of several rows with that id one stays. Null ids count as one id that is
     larger than all others.
     """
-    found = near_duplicates(documents, id, text, shingle, distance)
-    first = found.where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("kept_id")).distinct()
-    kept = documents.join(first, documents[id].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.dropDuplicates([id])
+    own = F.col("id").eqNullSafe(F.col("component_id"))
+    first = grouped(documents, id, text, shingle, distance).where(own).groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*")
+    named = documents.withColumn("kept_hash", F.xxhash64(text))
+    kept = named.join(first, named[id].eqNullSafe(first["id"]) & (F.col("kept_hash") == F.col("text_hash")), "left_semi")
+    return kept.dropDuplicates([id, "kept_hash"]).drop("kept_hash")
