@@ -165,7 +165,7 @@ def score_documents(documents: DataFrame, model: str, held_out: Column, text: st
     with open(model, "rb") as file:
         sent = spark.sparkContext.broadcast(file.read())
     folder = scratch_path(spark, "word-parts")
-    parts_of(documents, text, id, held_out).write.parquet(folder)
+    parts_of(documents, text, id, held_out).write.option("compression", "zstd").parquet(folder)
     parts = spark.read.schema(PARTS).parquet(folder)
 
     listed = parts.select("part", F.posexplode(F.arrays_zip("words", "trained"))).select("part", F.col("pos").alias("place"), "col.*")

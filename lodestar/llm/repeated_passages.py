@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.session import cut_lineage, ship_package
+from lodestar.session import scratch_path, ship_package
 
 #: Bytes of the short substrings whose smallest hash names a stretch.
 GRAM = 32
@@ -100,6 +100,13 @@ def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder, well compressed, and read again."""
+    folder = scratch_path(rows.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def repeated_spans(documents: DataFrame, text: str, length: int) -> DataFrame:
     """``text_hash`` and ``first`` and ``last``: runs of window starts whose windows occur elsewhere too."""
     ship_package(documents.sparkSession)
@@ -111,8 +118,11 @@ def repeated_spans(documents: DataFrame, text: str, length: int) -> DataFrame:
                 part = batch.iloc[at : at + 500]
                 yield pd.concat([stretches(t.encode(), length).assign(text_hash=h) for h, t in zip(part["text_hash"], part["text"])])
 
-    runs = cut_lineage(named.mapInPandas(cut, RUNS))
-    contents = cut_lineage(runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), F.min_by(F.struct("text_hash", "start", "windows"), F.struct("text_hash", "start")).alias("place")))
+    every = stored(named.mapInPandas(cut, RUNS))
+    # Most stretches are unlike any other: they leave before anything else moves.
+    shared = every.groupBy("anchor").agg(F.count("*").alias("stretches"), F.max("again").alias("again")).where("stretches > 1 or again").select("anchor")
+    runs = stored(every.join(shared, "anchor", "left_semi"))
+    contents = stored(runs.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.struct("text_hash", "start", "windows")).alias("place")))
     several = contents.groupBy(F.col("anchor").alias("open_anchor")).agg(F.count("*").alias("kinds"), F.max("again").alias("repeats"), F.sum(F.col("place.windows")).alias("size")).where("kinds > 1 or repeats")
     whole = contents.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), (F.col("place.windows") - 1).alias("last"))
 
