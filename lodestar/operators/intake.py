@@ -36,8 +36,12 @@ INTAKE_COLUMNS = (
 
 
 def _parsed_fields(body: Column) -> dict[str, Column]:
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a complete value, so the body is read as
+    # the first element of a list whose second one must still be there.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "end"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("end")
+    v = F.variant_get(listed, "$[0]", "variant")
+    is_object = whole & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     text_v = F.variant_get(v, "$.text", "variant")
     text_type = F.schema_of_variant(text_v)
     k_v = F.variant_get(v, "$.k", "variant")
@@ -48,7 +52,7 @@ def _parsed_fields(body: Column) -> dict[str, Column]:
         F.when(~is_object, F.lit(None).cast("int"))
         .when(k_v.isNull(), F.lit(DEFAULT_K))
         .when(k_type.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$.k", "int"))
-        .when((k_type == F.lit("STRING")) & k_str.rlike("^[0-9]+$"), k_str.try_cast("int"))
+        .when((k_type == F.lit("STRING")) & k_str.rlike(r"^[0-9]+\z"), k_str.try_cast("int"))
     )
     return {"is_object": is_object, "text": text, "k": k}
 

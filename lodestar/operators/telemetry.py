@@ -30,6 +30,5 @@ def with_action(events: DataFrame, name: str = "act") -> DataFrame:
 
 def engagements(events: DataFrame) -> DataFrame:
     """Open and like events that name an item."""
-    return with_action(distinct_events(events)).filter(
-        F.col("act").isin("open_card", "like") & F.col("item_id").isNotNull()
-    )
+    wanted = with_action(events).filter(F.col("act").isin("open_card", "like") & F.col("item_id").isNotNull())
+    return distinct_events(wanted)

@@ -25,7 +25,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def seen_items(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, item): opens, likes, dismisses, first and last touch."""
-    e = _events(spark, root).filter(F.col("item_id").isNotNull())
+    e = with_action(distinct_events(Tables(spark, root).ui_events.filter(F.col("item_id").isNotNull())))
     return e.groupBy("user_id", "item_id").agg(
         F.count(F.when(F.col("act") == "open_card", True)).alias("opens"),
         F.count(F.when(F.col("act") == "like", True)).alias("likes"),

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from lodestar.functions import canonical_group, first_upper, is_blank
+from lodestar.operators.intake import parse_requests
 from lodestar.plans import conversations, index
+from lodestar.sources.tables import SCHEMAS
 from tables import at, write_tables
 
 
@@ -111,3 +113,11 @@ def test_turn_pairs_keep_orphan_answers_and_unanswered(spark):
     assert got == [(-1, 0, 0), (1, -1, -1), (2, 3, 0)]
     stats = conversations.conversation_stats(spark, root).first()
     assert (stats.questions, stats.answered, stats.empty_answers, stats.orphans) == (2, 1, 2, 1)
+
+
+def test_bodies_with_trailing_text_and_digits_with_a_newline_are_rejected(spark):
+    # Bodies spoilt on purpose.
+    bodies = ['{"text": "a"} junk', '{"text": "a"}, {"text": "b"}', '{"text": "a", "k": "5\\n"}', '{"text": "a", "k": "5"}']
+    rows = [(i, 1, 1, at(i), at(i), body) for i, body in enumerate(bodies)]
+    found = parse_requests(spark.createDataFrame(rows, SCHEMAS["requests"])).orderBy("query_id").collect()
+    assert [(r["valid"], r["reason"]) for r in found] == [(False, "bad_json"), (False, "bad_json"), (False, "bad_k"), (True, None)]
