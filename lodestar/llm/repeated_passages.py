@@ -5,8 +5,8 @@ substrings, so each text is cut into stretches of windows that share it, and
 only stretches with the same smallest hash are compared. A stretch that occurs
 twice as a whole is settled by its digest. What is left, the surroundings of
 edits and of passages' ends, goes through a suffix order built by columns:
-round by round one more symbol of every window joins on the left, a stable sort
-by that symbol updates the order of all windows, as in a Burrows-Wheeler
+round by round two more symbols of every window join on the left, a stable sort
+by them updates the order of all windows, as in a Burrows-Wheeler
 transform, and neighbours keep the mark whether they agree so far.
 
 Texts are named by their hash, so ids may repeat or be null.
@@ -26,8 +26,8 @@ from lodestar.session import scratch_path, ship_package
 
 #: Bytes of the short substrings whose smallest hash names a stretch.
 GRAM = 32
-#: Windows in a stretch, at most, and in a group that is sorted together, about.
-STRETCH, GROUP = 200, 400_000
+#: Windows in a stretch, at most, and in a group that is sorted together, about: few enough for a core's cache.
+STRETCH, GROUP = 200, 80_000
 STEP = 0x9E3779B97F4A7C15
 RUNS = "text_hash long, start int, windows int, anchor long, digest long, again boolean"
 COVERED = "anchor long, digest long, first int, last int"
@@ -75,16 +75,17 @@ def stretches(text: bytes, length: int) -> pd.DataFrame | None:
 
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, whether each of its windows occurs twice or more among all."""
-    symbols = np.frombuffer(b"".join(texts), np.uint8)
+    symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint16)
+    pairs = symbols << 8 | np.append(symbols[1:], np.uint16(0))
     counts = np.array([max(0, len(t) - length + 1) for t in texts])
     begins = np.cumsum([0, *map(len, texts)])[:-1]
     windows = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     order, differs = np.arange(len(windows)), np.zeros(len(windows), bool)
-    for column in range(length - 1, -1, -1):
-        added = symbols[windows[order] + column]
+    for column in [*range(length - 2, -1, -2)] + [0] * (length % 2):
+        added = pairs[windows[order] + column]
         by_symbol = np.argsort(added, kind="stable")
         # Neighbours agree if their new symbols do and nothing between them differed before.
-        group = np.cumsum(differs)[by_symbol]
+        group = np.cumsum(differs, dtype=np.int32)[by_symbol]
         order, added = order[by_symbol], added[by_symbol]
         differs = np.append(False, (added[1:] != added[:-1]) | (group[1:] != group[:-1]))[: len(order)]
     same = ~differs[1:]
