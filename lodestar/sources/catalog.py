@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,17 @@ class Tables:
         """Row count of a table (answered from Parquet footers), used as an
         upper bound when sizing blocks."""
         if name not in self._rows:
-            self._rows[name] = self.read(name).count()
+            self._rows[name] = getattr(self, name).count()
         return self._rows[name]
 
+    def for_requests(self, requests: DataFrame) -> Tables:
+        """The same tables with the query vectors of ``requests`` only, so that
+        a small batch is sized by its own rows."""
+        part = copy(self)
+        part._rows = {name: n for name, n in self._rows.items() if name != "query_vectors"}
+        part.query_vectors = self.query_vectors.join(requests.select("query_id"), "query_id", "left_semi")
+        return part
+
     @cached_property
     def tracks(self) -> DataFrame:
         return self.read("tracks")
