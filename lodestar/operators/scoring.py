@@ -40,6 +40,8 @@ from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK = 4096
 ITEMS_PER_BLOCK = 65536
+#: Blocks of at most about two million pairs, where all pairs are returned.
+ALL_QUERIES, ALL_ITEMS = 512, 4096
 SCORE_CHUNK = 4096
 SCORE_DECIMALS = 6
 GROUPS_PER_CORE = 4
@@ -263,6 +265,8 @@ def score_blocks(
     Returns ``qid, iid, score[, k][, grp]`` (or ``qid, better, twins`` for
     ``self``), not yet ranked across item blocks.
     """
+    if mode == "all":  # Every pair is a row of the group's output.
+        queries_per_block, items_per_block = min(queries_per_block, ALL_QUERIES), min(items_per_block, ALL_ITEMS)
     qcols = ["qid", "vec"] + (["k"] if mode == "top" else [])
     icols = ["iid", "vec"] + (["grp"] if with_group else [])
     fn = _make_block_fn(mode, dim, with_group, exclude_self, chunk)
