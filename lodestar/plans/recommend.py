@@ -24,6 +24,7 @@ from lodestar.operators import item_vectors as iv
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import rank_candidates, score_blocks, top_k
 from lodestar.operators.telemetry import distinct_events, with_action
+from lodestar.session import cut_lineage, scratch_path
 from lodestar.sources.catalog import Tables
 
 HIT = "struct<rank:int,item_id:bigint,track_name:string,score:double>"
@@ -125,9 +126,21 @@ def responses(
     )
 
 
-def batch_recommend(spark: SparkSession, root: str) -> DataFrame:
+def run_batch_recommend(spark: SparkSession, root: str, quarantine: str, hit_table: str, response_table: str) -> None:
+    """Write rejected requests with their reason, the ranked hits, and one
+    response for each request. A rerun replaces the three tables."""
     t = Tables(spark, root)
-    return responses(parse_requests(t.requests), t)
+    intake = cut_lineage(parse_requests(t.requests))
+    intake.filter("not valid").write.mode("overwrite").parquet(quarantine)
+    hits(intake, t).write.mode("overwrite").parquet(hit_table)
+    responses(intake, t, hit_rows=spark.read.parquet(hit_table)).write.mode("overwrite").parquet(response_table)
+
+
+def batch_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """The responses of ``run_batch_recommend``, with its tables in the work folder."""
+    folder = scratch_path(spark, "recommend")
+    run_batch_recommend(spark, root, f"{folder}/quarantine", f"{folder}/hits", f"{folder}/responses")
+    return spark.read.parquet(f"{folder}/responses")
 
 
 def recommend_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -660,3 +660,11 @@ SELECT {utc_day('ts')} AS day, count(*) AS requests, quantile_disc(delay, 0.5) A
   quantile_disc(delay, 0.95) AS p95, count(*) FILTER (WHERE delay > 300) AS late
 FROM r GROUP BY 1
 """
+
+CATEGORY_CLICK_THROUGH_SQL = f"""
+WITH {_EV},
+s AS (SELECT DISTINCT query_id, rank, item_id FROM card_views WHERE item_id IS NOT NULL),
+o AS (SELECT DISTINCT query_id, rank, item_id, 1 AS opened FROM e WHERE act = 'open_card')
+SELECT {canonical('t.category')} AS category, s.rank, count(*) AS shown, count(o.opened) AS opened, count(o.opened) / count(*) AS share
+FROM s LEFT JOIN o USING (query_id, rank, item_id) LEFT JOIN tracks t ON t.item_id = s.item_id GROUP BY 1, 2
+"""

@@ -12,7 +12,6 @@ from lodestar.functions.vectors import DIMENSION, scale_to_unit
 from lodestar.operators import sequence as S
 from lodestar.operators.item_vectors import latest_usable_vectors
 from lodestar.operators.scoring import rank_candidates, score_blocks
-from lodestar.operators.sketches import misra_gries
 from lodestar.operators.telemetry import distinct_events, engagements, with_action
 from lodestar.sources.catalog import Tables
 
@@ -128,24 +127,20 @@ def approx_daily_active_users(spark: SparkSession, root: str, rsd: float = 0.01)
 
 
 def approx_trending_items(
-    spark: SparkSession, root: str, capacity: int = 2000, share: float = 0.0075
+    spark: SparkSession, root: str, tracked: int = 10_000, share: float = 0.0075
 ) -> DataFrame:
     """Daily heavy-hitter items among opens and likes.
 
-    Misra-Gries summaries of capacity ``c`` undercount by at most N/(c+1)
-    (0.05 % of the day's engagements for c = 2000); items whose estimate
-    reaches ``share`` of the day's engagements are reported, which keeps every
-    item at 1 % or more and drops every item below 0.5 %.
+    Each day's most frequent items come from a sketch that tracks ``tracked``
+    items. Those whose estimate reaches ``share`` of the day's engagements are
+    reported, which keeps every item at 1 % or more and drops every item below
+    0.5 %. No more than ``1 / share`` items can reach it.
     """
-    e = engagements(Tables(spark, root).ui_events).select(
-        F.unix_date(utc_day("ts")).alias("dayno"), "item_id"
-    )
-    est = misra_gries(e, "dayno", "item_id", capacity)
-    totals = e.groupBy("dayno").agg(F.count("*").alias("n"))
-    return (
-        est.join(totals, "dayno")
-        .filter(F.col("estimate") >= F.col("n") * F.lit(share))
-        .select(F.date_from_unix_date("dayno").alias("day"), "item_id", "estimate")
+    most = int(1 / share) + 1
+    e = engagements(Tables(spark, root).ui_events).select(utc_day("ts").alias("day"), "item_id")
+    days = e.groupBy("day").agg(F.count("*").alias("n"), F.expr(f"approx_top_k(item_id, {most}, {tracked})").alias("top"))
+    return days.select("day", "n", F.inline("top")).where(F.col("count") >= F.col("n") * share).select(
+        "day", F.col("item").alias("item_id"), F.col("count").alias("estimate")
     )
 
 
@@ -244,3 +239,21 @@ def category_engagement(spark: SparkSession, root: str) -> DataFrame:
         )
         .withColumn("like_rate", F.when(F.col("opens") > 0, F.col("likes") / F.col("opens")))
     )
+
+
+def category_click_through(spark: SparkSession, root: str) -> DataFrame:
+    """Per category group and shown position, how many shown cards were opened.
+
+    A card is an item at a position of one answer; it counts once, however
+    often it was shown or opened.
+    """
+    t = Tables(spark, root)
+    card = ["query_id", "rank", "item_id"]
+    shown = t.read("card_views").filter(F.col("item_id").isNotNull()).select(*card).distinct()
+    opened = with_action(t.ui_events.filter(F.col("item_id").isNotNull())).filter(F.col("act") == "open_card").select(*card).distinct()
+    groups = t.tracks.select("item_id", canonical_group("category").alias("category"))
+    cards = shown.join(opened.withColumn("opened", F.lit(1)), card, "left").join(groups, "item_id", "left")
+    counts = cards.groupBy(F.coalesce("category", F.lit("discover")).alias("category"), "rank").agg(
+        F.count("*").alias("shown"), F.count("opened").alias("opened")
+    )
+    return counts.withColumn("share", F.col("opened") / F.col("shown"))

@@ -104,6 +104,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("client", T.StringType(), False),
         ]
     ),
+    "card_views": T.StructType(
+        [
+            T.StructField("view_id", T.LongType(), False),
+            T.StructField("query_id", T.LongType(), False),
+            T.StructField("item_id", T.LongType(), True),
+            T.StructField("rank", T.IntegerType(), False),
+            T.StructField("shown_at", T.TimestampType(), False),
+        ]
+    ),
 }
 
 

@@ -17,6 +17,7 @@ TABLES = (
     "query_vectors",
     "messages",
     "ui_events",
+    "card_views",
 )
 
 
