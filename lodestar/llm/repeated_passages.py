@@ -7,7 +7,9 @@ twice as a whole is settled by its digest. What is left, the surroundings of
 edits and of passages' ends, goes through a suffix order built by columns:
 round by round two more symbols of every window join on the left, a stable sort
 by them updates the order of all windows, as in a Burrows-Wheeler
-transform, and neighbours keep the mark whether they agree so far.
+transform, and neighbours keep the mark whether they agree so far. Where one passage stands in
+so many surroundings that they would not fit a task, their windows are dealt out
+by digests of the whole window instead.
 
 Texts are named by their hash, so ids may repeat or be null.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import scratch_path, ship_package
@@ -28,6 +30,8 @@ from lodestar.session import scratch_path, ship_package
 GRAM = 32
 #: Windows in a stretch, at most, and in a group that is sorted together, about: few enough for a core's cache.
 STRETCH, GROUP = 200, 80_000
+#: Windows of one smallest hash that are still sorted in one task: about 100 MB.
+MOST_SORTED = 2_000_000
 STEP = 0x9E3779B97F4A7C15
 RUNS = "text_hash long, start int, windows int, anchor long, digest long, again boolean"
 COVERED = "anchor long, digest long, first int, last int"
@@ -95,6 +99,43 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def window_digests(text: bytes, length: int) -> np.ndarray:
+    """Hash of every window, from those of the substrings that cover it."""
+    grams = gram_hashes(np.frombuffer(text, np.uint8))
+    count = len(text) - length + 1
+    digests = np.zeros(count, np.uint64)
+    for at in [*range(0, length - GRAM, GRAM), length - GRAM]:
+        digests = (digests ^ grams[at : at + count]) * np.uint64(STEP)
+        digests ^= digests >> np.uint64(32)
+    return digests.view(np.int64)
+
+
+def dealt_windows(texts: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_windows`` finds, as COVERED, for groups of any size.
+
+    ``texts`` has anchor, digest and passage. Counts are summed up before they
+    move, so a window that all passages share costs one row a task.
+    """
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                found = [window_digests(passage, length) for passage in part["passage"]]
+                sizes = [len(f) for f in found]
+                yield pd.DataFrame({
+                    "anchor": np.repeat(part["anchor"].to_numpy(), sizes), "digest": np.repeat(part["digest"].to_numpy(), sizes),
+                    "place": np.concatenate([np.arange(n) for n in sizes]), "window": np.concatenate(found),
+                })
+
+    windows = stored(texts.mapInPandas(digests, "anchor long, digest long, place int, window long"))
+    repeated = windows.groupBy("window").agg(F.count("*").alias("copies")).where("copies > 1").select("window")
+    found = windows.join(repeated, "window", "left_semi")
+    # Places in a row differ from their row numbers by the same amount.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("place"))
+    return found.withColumn("run", run).groupBy("anchor", "digest", "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("run")
+
+
 def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last place of every run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
@@ -108,7 +149,7 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def repeated_spans(documents: DataFrame, text: str, length: int) -> DataFrame:
+def repeated_spans(documents: DataFrame, text: str, length: int, most_sorted: int = MOST_SORTED) -> DataFrame:
     """``text_hash`` and ``first`` and ``last``: runs of window starts whose windows occur elsewhere too."""
     ship_package(documents.sparkSession)
     named = documents.where(F.octet_length(text) >= length).select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -127,10 +168,13 @@ def repeated_spans(documents: DataFrame, text: str, length: int) -> DataFrame:
     several = contents.groupBy(F.col("anchor").alias("open_anchor")).agg(F.count("*").alias("kinds"), F.max("again").alias("repeats"), F.sum(F.col("place.windows")).alias("size")).where("kinds > 1 or repeats")
     whole = contents.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), (F.col("place.windows") - 1).alias("last"))
 
-    opened = contents.join(several, F.col("anchor") == F.col("open_anchor")).select("anchor", "digest", "place.*")
-    groups = max(1, -(-(several.agg(F.sum("size")).first()[0] or 0) // GROUP))
+    total, largest = several.agg(F.sum("size"), F.max("size")).first()
+    groups = max(1, -(-(total or 0) // GROUP))
     passage = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + length - 1)
-    texts = opened.join(named, "text_hash").select("anchor", "digest", passage.alias("passage")).groupBy("anchor", "digest").agg(F.first("passage").alias("passage"))
+
+    def passages(anchors: DataFrame) -> DataFrame:
+        opened = contents.join(anchors, F.col("anchor") == F.col("open_anchor")).select("anchor", "digest", "place.*")
+        return opened.join(named, "text_hash").select("anchor", "digest", passage.alias("passage")).groupBy("anchor", "digest").agg(F.first("passage").alias("passage"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -138,22 +182,26 @@ def repeated_spans(documents: DataFrame, text: str, length: int) -> DataFrame:
             out += [(anchor, digest, a, b) for a, b in zip(*spans_of(flags))]
         return pd.DataFrame(out, columns=["anchor", "digest", "first", "last"])
 
-    partly = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInPandas(compare, COVERED)
-    covered = whole.union(partly).withColumnsRenamed({"anchor": "in_anchor", "digest": "in_digest"})
+    sortable = several.where(F.col("size") <= most_sorted)
+    covered = whole.union(passages(sortable).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInPandas(compare, COVERED))
+    if (largest or 0) > most_sorted:
+        covered = covered.unionByName(dealt_windows(passages(several.where(F.col("size") > most_sorted)), length))
+    covered = covered.withColumnsRenamed({"anchor": "in_anchor", "digest": "in_digest"})
     places = runs.select("text_hash", "start", "anchor", "digest").distinct()
     return places.join(covered, (F.col("anchor") == F.col("in_anchor")) & (F.col("digest") == F.col("in_digest"))).select(
         "text_hash", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
     )
 
 
-def remove_repeated_passages(documents: DataFrame, text: str = "text", length: int = 200, to: str = "kept") -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, text: str = "text", length: int = 200, to: str = "kept", most_sorted: int = MOST_SORTED) -> DataFrame:
     """``documents`` with struct ``to``: n_bytes, n_removed, n_spans (removed runs) and the remaining bytes.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else, in the same text or another. All rows and columns stay; null
-    counts as empty, and texts shorter than ``length`` stay whole.
+    counts as empty, and texts shorter than ``length`` stay whole. Of windows
+    with the same smallest hash, up to ``most_sorted`` are sorted in one task.
     """
-    spans = repeated_spans(documents, text, length).groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeated_spans"))
+    spans = repeated_spans(documents, text, length, most_sorted).groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeated_spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, remaining binary")
     def remove(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from odd_documents import documents, empty, prose
 from pyspark.sql import functions as F
 
@@ -30,13 +31,14 @@ def test_formats_and_contexts_give_personal_data(spark):
     assert personal_data.redact_documents(empty(spark)).count() == 0
 
 
-def test_repeated_bytes_equal_a_direct_search(spark):
+@pytest.mark.parametrize("most_sorted", [repeated_passages.MOST_SORTED, 300])
+def test_repeated_bytes_equal_a_direct_search(spark, most_sorted):
     length = 200
     shared = prose(70, 60)
     docs = documents(spark).select("doc_id", "text", "kept").unionByName(
         spark.createDataFrame([(200 + i, prose(300 + i, 20 + i) + shared[i:] + prose(400 + i, 9), "") for i in range(25)], "doc_id long, text string, kept string")
     )
-    rows = repeated_passages.remove_repeated_passages(docs, length=length).collect()
+    rows = repeated_passages.remove_repeated_passages(docs, length=length, most_sorted=most_sorted).collect()
     texts = [(r["text"] or "").encode() for r in rows]
     seen = Counter(t[i : i + length] for t in texts if len(t) < 100_000 for i in range(len(t) - length + 1))
     for row, text in zip(rows, texts):
