@@ -668,3 +668,33 @@ o AS (SELECT DISTINCT query_id, rank, item_id, 1 AS opened FROM e WHERE act = 'o
 SELECT {canonical('t.category')} AS category, s.rank, count(*) AS shown, count(o.opened) AS opened, count(o.opened) / count(*) AS share
 FROM s LEFT JOIN o USING (query_id, rank, item_id) LEFT JOIN tracks t ON t.item_id = s.item_id GROUP BY 1, 2
 """
+
+_AFTER_SQL = RECOMMEND_HITS_SQL.replace("WITH ", "WITH tracks AS (SELECT * FROM newest), ", 1)
+
+CATALOG_CHANGE_IMPACT_SQL = f"""
+WITH newest AS MATERIALIZED ({CATALOG_CURRENT_SQL}), b AS ({RECOMMEND_HITS_SQL}), a AS ({_AFTER_SQL})
+SELECT query_id, item_id, b.rank AS rank_before, a.rank AS rank_after, b.track_name AS title_before, a.track_name AS title_after
+FROM b FULL OUTER JOIN a USING (query_id, item_id)
+WHERE b.rank IS DISTINCT FROM a.rank OR b.track_name IS DISTINCT FROM a.track_name
+"""
+
+RETRIEVAL_EVALUATION_SQL = f"""
+WITH {INTAKE_CTE}, {_EV},
+relevant AS (
+  SELECT DISTINCT e.query_id, e.item_id FROM e JOIN valid v ON v.query_id = e.query_id AND v.k >= 1
+  WHERE act IN ('open_card', 'like') AND e.item_id IN (SELECT item_id FROM tracks)
+),
+answers AS (
+  SELECT 'vectors' AS method, query_id, item_id, rank FROM ({RECOMMEND_HITS_SQL})
+  UNION ALL SELECT 'terms', query_id, item_id, rank FROM ({TEXT_RECOMMEND_SQL})
+  UNION ALL SELECT 'hashed', query_id, item_id, rank FROM ({HASHED_RECOMMEND_SQL})
+),
+judged AS (
+  SELECT m.method, r.query_id, count(a.rank) / count(*) AS recall, coalesce(1 / min(a.rank), 0) AS reciprocal
+  FROM relevant r, (VALUES ('vectors'), ('terms'), ('hashed')) m(method)
+  LEFT JOIN answers a ON a.method = m.method AND a.query_id = r.query_id AND a.item_id = r.item_id
+  GROUP BY ALL
+)
+SELECT m.method, count(query_id) AS requests, avg(recall) AS recall, avg((recall > 0)::INTEGER) AS hit_rate, avg(reciprocal) AS mrr
+FROM (VALUES ('vectors'), ('terms'), ('hashed')) m(method) LEFT JOIN judged USING (method) GROUP BY m.method
+"""
