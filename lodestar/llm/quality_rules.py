@@ -25,6 +25,8 @@ SYMBOLS = "#*$%&|<>"
 REMEMBERED = 500_000
 #: Bytes of text that are measured at a time.
 CHUNK = 2_000_000
+#: Parts into which the texts of one language are dealt while they meet its median.
+PARTS = 64
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_tokens long, n_byte_tokens long, token_entropy double"
@@ -173,9 +175,11 @@ def judge(measured: DataFrame, language: str, fence: float = 1.5, far_fence: flo
 
     entropies = usual.groupBy(F.col("group").alias("e_group"), F.col("length").alias("e_length")).agg(quartiles(F.col("token_entropy")).alias("e"))
     middle = usual.groupBy(F.col("group").alias("m_group")).agg(quartiles(F.col("fertility"))[1].alias("middle"))
+    part = F.pmod(F.hash("n_words", "fertility"), F.lit(PARTS))
+    middles = middle.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     strayed = (F.col("fertility") / F.col("middle") - 1) * F.sqrt("n_words")
     fertilities = (
-        usual.join(middle, F.col("group") == F.col("m_group")).withColumn("strayed", strayed)
+        usual.join(middles, (F.col("group") == F.col("m_group")) & (part == F.col("part"))).withColumn("strayed", strayed)
         .groupBy(F.col("group").alias("f_group")).agg(quartiles(F.col("strayed")).alias("f"), F.first("middle").alias("middle"))
     )
     spread = F.greatest(F.col("e")[2] - F.col("e")[0], least_spread * F.col("e")[1])
