@@ -46,12 +46,19 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size
     return weights
 
 
-def labelled_sample(texts: DataFrame, text: str, label: str, most: int) -> DataFrame:
+def labelled_sample(texts: DataFrame, text: str, label: str, most: int, labels: DataFrame | None = None, id: str | None = None) -> DataFrame:
     """About ``most`` different texts of each label, drawn by the texts' hashes; all, if fewer.
 
-    Copies of a text count once. Null texts and labels are left out.
+    ``label`` is a column of ``texts``, or of ``labels``, which has the same
+    ``id``. Copies of a text count once, with their smallest label. Null texts
+    and labels are left out. Only hashes are joined and counted; the texts stay
+    where they are read until the drawn hashes, about ``most`` a label, reach them.
     """
-    known = texts.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("draw"))
-    counts = known.groupBy("label").agg(F.approx_count_distinct("draw").alias("there")).withColumnRenamed("label", "counted")
+    known = texts.where(F.col(text).isNotNull())
+    hashed = known.withColumn("draw", F.xxhash64(text))
+    drawn = hashed.select(label, "draw") if labels is None else hashed.select(id, "draw").join(labels.select(id, label), id)
+    drawn = drawn.where(F.col(label).isNotNull()).groupBy("draw").agg(F.min(label).alias("label"))
+    counts = drawn.groupBy("label").agg(F.count("*").alias("there")).withColumnRenamed("label", "counted")
     place: Column = F.col("draw") / F.lit(2.0**64) + 0.5
-    return known.join(counts, F.col("label") == F.col("counted")).where(place < most / F.col("there")).dropDuplicates(["draw"]).select("text", "label")
+    chosen = drawn.join(counts, F.col("label") == F.col("counted")).where(place < most / F.col("there")).select("draw", "label")
+    return hashed.select(F.col(text).alias("text"), "draw").join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).select("text", "label")

@@ -55,8 +55,8 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(indicators(text)) + self.offset, -30, 30))))
 
 
-def fit(texts: DataFrame, text: str, label: str, most: int = 3000) -> QualityModel:
-    """Learn from ``texts``, whose ``label`` is 1 for good and 0 for bad.
+def fit(texts: DataFrame, text: str, label: str, most: int = 3000, labels: DataFrame | None = None, id: str | None = None) -> QualityModel:
+    """Learn from ``texts``, whose ``label`` is 1 for good and 0 for bad; it may be in a table ``labels`` with the same ``id``.
 
     The model is fitted on the driver from at most about ``most`` texts of each
     label; their features are found on the executors.
@@ -67,7 +67,7 @@ def fit(texts: DataFrame, text: str, label: str, most: int = 3000) -> QualityMod
     def features(column: pd.Series) -> pd.Series:
         return pd.Series([indicators(t).astype("<u4").tobytes() for t in column], dtype=object)
 
-    sample = labelled_sample(texts, text, label, most).select("label", F.crc32("text").alias("draw"), features("text").alias("places")).orderBy("draw", "label").collect()
+    sample = labelled_sample(texts, text, label, most, labels, id).select("label", F.crc32("text").alias("draw"), features("text").alias("places")).orderBy("draw", "label").collect()
     rows = [np.frombuffer(r["places"], "<u4") for r in sample]
     good = np.array([r["label"] == 1 for r in sample], bool)
     if good.all() or not good.any():

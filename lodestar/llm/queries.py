@@ -76,8 +76,8 @@ def text_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A score of each text's quality, learned from four fifths of the labelled documents."""
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality").distinct()
     texts = documents(spark, root).select("doc_id", "text")
-    known = texts.where(~is_held_out(5, 0)).join(labels, "doc_id")
-    scored = quality_classifier.score_documents(texts, quality_classifier.fit(known, "text", "quality"))
+    model = quality_classifier.fit(texts.where(~is_held_out(5, 0)), "text", "quality", labels=labels, id="doc_id")
+    scored = quality_classifier.score_documents(texts, model)
     return scored.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
