@@ -158,8 +158,10 @@ def judge(measured: DataFrame, language: str, fence: float = 1.5, far_fence: flo
     * entropy of the tokens, by language and length: ``fence`` times the middle
       half's spread below its quartile;
     * characters per token, by language: ``far_fence`` times the spread beyond
-      either quartile, where the deviation counts by the root of the length,
-      since short texts scatter more;
+      either quartile. Chance choice of words scatters short texts more, while
+      topic and style move texts of any length. So one fence is drawn for the
+      deviation times the root of the length, one for the deviation itself, and
+      the two add like independent errors;
     * at most ``most_bytes`` of the tokens stand for single bytes.
 
     The spread counts as ``least_spread`` of the median at least. Null is a
@@ -177,15 +179,20 @@ def judge(measured: DataFrame, language: str, fence: float = 1.5, far_fence: flo
     middle = usual.groupBy(F.col("group").alias("m_group")).agg(quartiles(F.col("fertility"))[1].alias("middle"))
     part = F.pmod(F.hash("n_words", "fertility"), F.lit(PARTS))
     middles = middle.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    strayed = (F.col("fertility") / F.col("middle") - 1) * F.sqrt("n_words")
+    strayed = F.col("fertility") / F.col("middle") - 1
+    by_chance = strayed * F.sqrt("n_words")
     fertilities = (
-        usual.join(middles, (F.col("group") == F.col("m_group")) & (part == F.col("part"))).withColumn("strayed", strayed)
-        .groupBy(F.col("group").alias("f_group")).agg(quartiles(F.col("strayed")).alias("f"), F.first("middle").alias("middle"))
+        usual.join(middles, (F.col("group") == F.col("m_group")) & (part == F.col("part"))).withColumns({"strayed": strayed, "by_chance": by_chance})
+        .groupBy(F.col("group").alias("f_group"))
+        .agg(quartiles(F.col("by_chance")).alias("f"), quartiles(F.col("strayed")).alias("t"), F.first("middle").alias("middle"))
     )
     spread = F.greatest(F.col("e")[2] - F.col("e")[0], least_spread * F.col("e")[1])
     usual_entropy = F.col("token_entropy") >= F.col("e")[0] - fence * spread
     f_spread = F.greatest(F.col("f")[2] - F.col("f")[0], F.lit(least_spread))
-    usual_fertility = strayed.between(F.col("f")[0] - far_fence * f_spread, F.col("f")[2] + far_fence * f_spread)
+    t_spread = F.col("t")[2] - F.col("t")[0]
+    below = F.hypot((F.col("f")[0] - far_fence * f_spread) / F.sqrt("n_words"), F.col("t")[0] - far_fence * t_spread)
+    above = F.hypot((F.col("f")[2] + far_fence * f_spread) / F.sqrt("n_words"), F.col("t")[2] + far_fence * t_spread)
+    usual_fertility = strayed.between(-below, above)
     few_bytes = F.col("n_byte_tokens") <= most_bytes * F.col("n_tokens")
     return (
         marked.join(entropies, (F.col("group") == F.col("e_group")) & (F.col("length") == F.col("e_length")), "left")

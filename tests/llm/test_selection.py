@@ -1,6 +1,7 @@
 """Mixing, quality rules, and near-duplicates."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -68,6 +69,23 @@ def test_symbol_laden_texts_are_dropped_and_prose_stays(spark):
     assert quality_rules.drop_low_quality(empty(spark), MODEL).count() == 0
 
 
+def test_long_texts_on_differing_topics_stay(spark):
+    # Made-up texts: a topic sets how many of the words are long ones.
+    short = "the of and to in is was for on with as by at from his her they are this had not but all one who will more when out up".split()
+    long = "information government international development organization university community management environment performance education particularly technology association different".split()
+
+    def text(seed, words, share):
+        draw = random.Random(seed)
+        return " ".join(draw.choice(long if draw.random() < share else short) for _ in range(words))
+
+    many = [(i, text(i, 60 + i % 40, 0.5), "en") for i in range(300)]
+    topics = [(1000 + i, text(1000 + i, 1500, 0.4 + 0.01 * i), "en") for i in range(21)]
+    spoilt = [(2000, re.sub(r"(\w) ", r"\1%%% ", text(2000, 1500, 0.5)), "en")]
+    docs = spark.createDataFrame(many + topics + spoilt, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in quality_rules.drop_low_quality(docs, MODEL).collect()}
+    assert kept >= {i for i, _, _ in topics} and 2000 not in kept
+
+
 def direct_fingerprint(text):
     words = [w.encode().lower() for w in WORD.findall(text or "")]
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
