@@ -31,25 +31,48 @@ FORMATS = {
 }
 #: A character that every match has; texts without it are not searched.
 MARK = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A word with four digits or more may be an identifier.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++"
+#: Stands for each character of a span that a format has found.
+COVER = "\uffff"
+#: Only punctuation is left of the word.
+WORD_END = r"(?![^\x20\x09-\x0D\p{L}\p{N}]*+[\p{L}\p{N}])"
+#: Digits with at most two marks between them, by how many follow the first.
+GROUP = r"\(?+[0-9](?:[()./-]{0,2}+[0-9]){%s}+\)?+" + WORD_END
+NAME = r"[^\x20\x09-\x0D@()\[\]{}<>,;:\x22\uffff]++"
+AT, DOT = (rf"\x20?+[(\[{{<]\x20?+(?i:{word})\x20?+[)\]}}>]\x20?+" for word in ("at", "dot"))
+#: What may be an identifier: an address, with its signs spelled out or not; digit
+#: groups side by side, up to one of seven digits or more, which is a number of its
+#: own; any other word with four digits or more.
+IDENTIFIER = (
+    rf"{COVER}++|(?<![^\x20\x09-\x0D])(?:"
+    rf"[(\[{{<\x22]*+{NAME}(?:@|{AT}){NAME}(?:{DOT}{NAME})*+"
+    rf"|[^\x20\x09-\x0D\p{{L}}\p{{N}}(\uffff]*+(?:{GROUP % '0,5'}(?:[\x20\x09]++{GROUP % '1,5'})*+(?:[\x20\x09]++{GROUP % '6,'})?+|{GROUP % '6,'})"
+    r"|(?=(?:[^\x20\x09-\x0D0-9\uffff]*+[0-9]){4})[^\x20\x09-\x0D\uffff]++)"
+)
+#: Tells addresses from numbers.
+ADDRESS = rf"@|{AT}"
 #: Characters before a span in which its context is looked for.
 REACH = 64
+#: The last word with a letter or digit.
+LAST_WORD = r"([^\x20\x09-\x0D]*[\p{L}\p{N}][^\x20\x09-\x0D]*+)[^\p{L}\p{N}]*+\z"
 SPAN = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Start and end (exclusive, in code points), value and preceding word of each match."""
+    """Start and end (exclusive, in code points), value and preceding word of each match.
+
+    Matches with nothing but punctuation between them share the word before the first.
+    """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        context = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(REACH)), r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z", 1))
+        word = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(REACH)), LAST_WORD, 1))
+        context = F.when(word != "", word).otherwise(done["context"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), context.alias("context"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), context.alias("context"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("context"), F.array().cast(SPAN).alias("spans"))
     # The text after the last match has no value and is left out.
     return F.aggregate(F.filter(found, lambda p: p["value"].isNotNull()), none, add, lambda done: done["spans"])
 
@@ -81,21 +104,32 @@ def formatted(text: Column, kind: str) -> Column:
     return F.when(worth, spans).otherwise(F.array().cast(SPAN))
 
 
+def covered(text: Column, spans: Column) -> Column:
+    """The text with COVER for each character of the spans."""
+    def add(done: Column, s: Column) -> Column:
+        start = F.greatest(done["at"], s["start"])
+        end = F.greatest(start, s["end"])
+        gap = F.substring(text, done["at"] + 1, start - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["text"], gap, F.repeat(F.lit(COVER), end - start)).alias("text"))
+
+    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    whole = F.aggregate(F.array_sort(spans), none, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def identifiers(text: Column) -> Column:
-    """Words that may be identifiers, without the punctuation around them."""
-    bare = r"^[^A-Za-z0-9]*+|[^A-Za-z0-9]++\z"
+    """What may be an identifier in a covered text, without the punctuation around it."""
+    # The bracket of an area code belongs to the number.
+    lead = r"^(?:(?!\([0-9]++\)[^A-Za-z0-9]*+[0-9])[^0-9\p{IsLatin}])*+"
 
     def trimmed(s: Column) -> Column:
-        lead = F.char_length(F.regexp_extract(s["value"], r"^[^A-Za-z0-9]*+", 0))
-        value = F.regexp_replace(s["value"], bare, "")
-        start = s["start"] + lead
+        skipped = F.char_length(F.regexp_extract(s["value"], lead, 0))
+        value = F.regexp_replace(s["value"], lead + r"|[^0-9\p{IsLatin}]++\z", "")
+        start = s["start"] + skipped
         return F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"), s["context"].alias("context"))
 
-    return F.when(text.rlike("[0-9]"), F.transform(matches(text, IDENTIFIER), trimmed)).otherwise(F.array().cast(SPAN))
-
-
-def apart(span: Column, spans: Column) -> Column:
-    return ~F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+    found = F.filter(F.transform(matches(text, IDENTIFIER), trimmed), lambda s: (F.length(digits(s["value"])) >= 4) | s["value"].rlike(ADDRESS))
+    return F.when(text.rlike(f"[0-9]|{ADDRESS}"), found).otherwise(F.array().cast(SPAN))
 
 
 def discover(occurrences: DataFrame, rounds: int = 3, confidence: float = 0.9, support: int = 5) -> DataFrame:
@@ -125,7 +159,8 @@ def discover(occurrences: DataFrame, rounds: int = 3, confidence: float = 0.9, s
     patterns = scored.groupBy("context").agg(*map(mean, KINDS), *seen)
     kind = F.coalesce(*(F.when((F.col(k) >= confidence) & (F.col(f"{k}_seeds") >= support), F.lit(k)) for k in KINDS))
     trusted = patterns.select("context", kind.alias("kind")).where("kind is not null")
-    return edges.where(~known).select("context", "value").join(trusted, "context")
+    # What introduces cards or telephone numbers says nothing about an address.
+    return edges.where(~known).select("context", "value").join(trusted, "context").where((F.col("kind") == "email") | ~F.col("value").rlike(ADDRESS))
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", to: str = "spans", **trust) -> DataFrame:
@@ -140,10 +175,11 @@ def find_personal_data(documents: DataFrame, text: str = "text", to: str = "span
     column = F.col(text)
     by_format = {f"known_{k}": formatted(column, k) for k in KINDS}
     texts = (
-        documents.where(column.rlike("[0-9@]")).withColumns(by_format | {"other": identifiers(column)})
+        documents.where(column.rlike(f"[0-9]|{ADDRESS}")).withColumns(by_format)
+        .withColumn("covered", covered(column, F.concat(*by_format))).withColumn("other", identifiers(F.col("covered")))
         .select(F.xxhash64(column).alias("text_hash"), *by_format, "other").dropDuplicates(["text_hash"])
     )
-    texts = cut_lineage(texts).withColumn("other", F.filter("other", lambda s: apart(s, F.concat(*by_format))))
+    texts = cut_lineage(texts)
 
     def tagged(spans: str, kind: str | None) -> Column:
         return F.transform(spans, lambda s: F.struct(s["context"].alias("context"), s["value"].alias("value"), F.lit(kind).cast("string").alias("kind")))

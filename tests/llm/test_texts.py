@@ -31,6 +31,30 @@ def test_formats_and_contexts_give_personal_data(spark):
     assert personal_data.redact_documents(empty(spark)).count() == 0
 
 
+def discovered(spark, texts):
+    """What is found by context in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.find_personal_data(docs).orderBy("doc_id").collect()
+    return [[r["text"][s["start"] : s["end"]] for s in r["spans"] if not s["by_format"]] for r in rows]
+
+
+def test_context_gives_whole_numbers_and_spelled_out_addresses(spark):
+    # All numbers and addresses are made up for the test.
+    seeds = [f"please call +1 (555) 010-{i:04d} or mail user{i}@example.com today" for i in range(120)]
+    expected = {
+        "call (555) 010-0199 now": ["(555) 010-0199"],
+        "call 555 010 0199, then wait": ["555 010 0199"],
+        "call 555-0199 555-0200": ["555-0199", "555-0200"],
+        "call 1.2.3.4 555-0198": ["555-0198"],
+        "Call (555-0197) 24 times": ["555-0197"],
+        "mail jo(at)example.com.": ["jo(at)example.com"],
+        "mail jo [at] example [dot] com please": ["jo [at] example [dot] com"],
+        "meet at 555 010 0199 or jo(at)example.com": [],
+        "9 " * 3000 + "(" * 3000 + "a" * 30000 + "@" * 3000: [],
+    }
+    assert discovered(spark, seeds + list(expected))[120:] == list(expected.values())
+
+
 @pytest.mark.parametrize("most_sorted", [repeated_passages.MOST_SORTED, 300])
 def test_repeated_bytes_equal_a_direct_search(spark, most_sorted):
     length = 200
