@@ -3,10 +3,9 @@
 E-mail addresses, IP addresses, payment cards and international phone numbers
 have formats of their own. They are also seeds: the word before a seed is a
 lexical pattern of its kind. A graph joins each pattern with the identifiers
-that follow it anywhere in the corpus, known or not. Round by round a pattern
-takes the mean score of its identifiers, and an unknown identifier that of its
-patterns. What a high-confidence pattern introduces is personal data too, such
-as a phone number without its country code after "call".
+that follow it anywhere in the corpus, known or not. A pattern scores the share
+of known ones. What a high-confidence pattern introduces is personal data too,
+such as a phone number without its country code after "call".
 
 Only Spark's own functions run. Results depend on a text alone, so texts are
 named by their hash and ids may repeat or be null.
@@ -132,35 +131,41 @@ def identifiers(text: Column) -> Column:
     return F.when(text.rlike(f"[0-9]|{ADDRESS}"), found).otherwise(F.array().cast(SPAN))
 
 
-def discover(occurrences: DataFrame, rounds: int = 3, confidence: float = 0.9, support: int = 5) -> DataFrame:
+def trusted_patterns(edges: DataFrame, confidence: float, support: int) -> DataFrame:
+    """``context``, ``kind`` and ``score`` of the patterns whose identifiers are known well enough."""
+    def of(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)
+
+    sums = [c for k in KINDS for c in (F.sum(F.col("weight") * of(k)).alias(k), F.sum(of(k)).alias(f"{k}_support"))]
+    patterns = edges.groupBy("context").agg(F.sum("weight").alias("all"), *sums)
+    found = [
+        F.when((F.col(k) >= confidence * F.col("all")) & (F.col(f"{k}_support") >= support), F.struct(F.lit(k).alias("kind"), (F.col(k) / F.col("all")).alias("score")))
+        for k in KINDS
+    ]
+    return patterns.select("context", F.coalesce(*found).alias("found")).where("found is not null").select("context", "found.*")
+
+
+def introduced(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``context``, ``value``, ``kind`` and ``score`` of the identifiers without a format that ``patterns`` introduce."""
+    # What introduces cards or telephone numbers says nothing about an address.
+    fits = (F.col("kind") == "email") | ~F.col("value").rlike(ADDRESS)
+    return edges.where("not by_format").select("context", "value").join(patterns, "context").where(fits)
+
+
+def discover(occurrences: DataFrame, confidence: float = 0.9, support: int = 5) -> DataFrame:
     """``context``, ``value`` and ``kind`` of identifiers that trusted patterns introduce.
 
     ``occurrences`` has ``context``, ``value`` and ``kind``, null if unknown. A
-    pattern is trusted with a kind if it scores ``confidence`` after ``rounds``
-    rounds and precedes ``support`` different seeds of that kind. Ties between
-    kinds go to the first.
+    pattern is trusted with a kind if at least ``confidence`` of what follows it
+    are seeds of that kind, ``support`` different ones or more. Unknown
+    identifiers count against it. Ties between kinds go to the first.
     """
-    seeds = [F.max((F.col("kind").eqNullSafe(k)).cast("double")).alias(k) for k in KINDS]
+    kind = F.coalesce(*(F.max(F.when(F.col("kind") == k, F.lit(k))) for k in KINDS))
     edges = cut_lineage(
-        occurrences.where("context <> ''").groupBy("context", "value").agg(F.count("*").alias("weight"), F.count("kind").alias("seeded"), *seeds)
+        occurrences.where("context <> ''").groupBy("context", "value").agg(F.count("*").alias("weight"), kind.alias("kind"))
+        .withColumns({"by_format": F.col("kind").isNotNull(), "score": F.when(F.col("kind").isNotNull(), 1.0)})
     )
-    scored = edges
-    known = F.col("seeded") > 0
-
-    def mean(kind: str) -> Column:
-        return (F.sum(F.col("weight") * F.col(kind)) / F.sum("weight")).alias(kind)
-
-    for _ in range(rounds):
-        patterns = scored.groupBy("context").agg(*map(mean, KINDS))
-        back = edges.where(~known).select("context", "value", "weight").join(patterns, "context").groupBy("value").agg(*map(mean, KINDS))
-        scored = edges.where(known).unionByName(edges.where(~known).drop(*KINDS).join(back, "value").select(edges.columns))
-        scored = cut_lineage(scored)
-    seen = [F.count(F.when(known & (F.col(k) == 1), 1)).alias(f"{k}_seeds") for k in KINDS]
-    patterns = scored.groupBy("context").agg(*map(mean, KINDS), *seen)
-    kind = F.coalesce(*(F.when((F.col(k) >= confidence) & (F.col(f"{k}_seeds") >= support), F.lit(k)) for k in KINDS))
-    trusted = patterns.select("context", kind.alias("kind")).where("kind is not null")
-    # What introduces cards or telephone numbers says nothing about an address.
-    return edges.where(~known).select("context", "value").join(trusted, "context").where((F.col("kind") == "email") | ~F.col("value").rlike(ADDRESS))
+    return introduced(edges, trusted_patterns(edges, confidence, support)).drop("score")
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", to: str = "spans", **trust) -> DataFrame:

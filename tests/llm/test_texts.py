@@ -55,6 +55,13 @@ def test_context_gives_whole_numbers_and_spelled_out_addresses(spark):
     assert discovered(spark, seeds + list(expected))[120:] == list(expected.values())
 
 
+def test_a_word_before_numbers_of_many_sorts_gives_nothing_away(spark):
+    # Made-up telephone and order numbers.
+    phones = [f"number +1 (555) 010-{i:04d} here" for i in range(45)]
+    orders = [f"number {7_000_000 + i} here" for i in range(55)]
+    assert not any(discovered(spark, phones + orders))
+
+
 @pytest.mark.parametrize("most_sorted", [repeated_passages.MOST_SORTED, 300])
 def test_repeated_bytes_equal_a_direct_search(spark, most_sorted):
     length = 200
