@@ -5,7 +5,8 @@ have formats of their own. They are also seeds: the word before a seed is a
 lexical pattern of its kind. A graph joins each pattern with the identifiers
 that follow it anywhere in the corpus, known or not. A pattern scores the share
 of known ones. What a high-confidence pattern introduces is personal data too,
-such as a phone number without its country code after "call".
+such as a phone number without its country code after "call", and a seed for
+further patterns.
 
 Only Spark's own functions run. Results depend on a text alone, so texts are
 named by their hash and ids may repeat or be null.
@@ -132,14 +133,20 @@ def identifiers(text: Column) -> Column:
 
 
 def trusted_patterns(edges: DataFrame, confidence: float, support: int) -> DataFrame:
-    """``context``, ``kind`` and ``score`` of the patterns whose identifiers are known well enough."""
+    """``context``, ``kind`` and ``score`` of the patterns whose identifiers are known well enough.
+
+    A known identifier weighs as much as its score, an unknown one fully. The
+    pattern's own score is the mean over all, so it falls from one generation
+    to the next.
+    """
     def of(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)
 
     sums = [c for k in KINDS for c in (F.sum(F.col("weight") * of(k)).alias(k), F.sum(of(k)).alias(f"{k}_support"))]
-    patterns = edges.groupBy("context").agg(F.sum("weight").alias("all"), *sums)
+    judged = F.sum(F.col("weight") * F.coalesce("score", F.lit(1.0)))
+    patterns = edges.groupBy("context").agg(F.sum("weight").alias("all"), judged.alias("judged"), *sums)
     found = [
-        F.when((F.col(k) >= confidence * F.col("all")) & (F.col(f"{k}_support") >= support), F.struct(F.lit(k).alias("kind"), (F.col(k) / F.col("all")).alias("score")))
+        F.when((F.col(k) >= confidence * F.col("judged")) & (F.col(f"{k}_support") >= support), F.struct(F.lit(k).alias("kind"), (F.col(k) / F.col("all")).alias("score")))
         for k in KINDS
     ]
     return patterns.select("context", F.coalesce(*found).alias("found")).where("found is not null").select("context", "found.*")
@@ -158,14 +165,27 @@ def discover(occurrences: DataFrame, confidence: float = 0.9, support: int = 5)
     ``occurrences`` has ``context``, ``value`` and ``kind``, null if unknown. A
     pattern is trusted with a kind if at least ``confidence`` of what follows it
     are seeds of that kind, ``support`` different ones or more. Unknown
-    identifiers count against it. Ties between kinds go to the first.
+    identifiers count against it. What it introduces becomes a seed for other
+    patterns, weighing as much as the pattern's score, until no pattern is
+    added. A trusted pattern keeps its first score, so none raises its own.
+    Ties between kinds go to the first.
     """
     kind = F.coalesce(*(F.max(F.when(F.col("kind") == k, F.lit(k))) for k in KINDS))
     edges = cut_lineage(
         occurrences.where("context <> ''").groupBy("context", "value").agg(F.count("*").alias("weight"), kind.alias("kind"))
         .withColumns({"by_format": F.col("kind").isNotNull(), "score": F.when(F.col("kind").isNotNull(), 1.0)})
     )
-    return introduced(edges, trusted_patterns(edges, confidence, support)).drop("score")
+    trusted = fresh = cut_lineage(trusted_patterns(edges, confidence, support))
+    while not fresh.isEmpty():
+        best = F.max(F.struct("score", "kind")).alias("best")
+        revealed = introduced(edges.where("kind is null"), fresh).groupBy("value").agg(best)
+        edges = cut_lineage(
+            edges.join(revealed, "value", "left")
+            .withColumns({"kind": F.coalesce("kind", "best.kind"), "score": F.coalesce("score", "best.score")}).drop("best")
+        )
+        fresh = cut_lineage(trusted_patterns(edges, confidence, support).join(trusted, "context", "left_anti"))
+        trusted = trusted.unionByName(fresh)
+    return introduced(edges, trusted).drop("score")
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", to: str = "spans", **trust) -> DataFrame:

@@ -62,6 +62,15 @@ def test_a_word_before_numbers_of_many_sorts_gives_nothing_away(spark):
     assert not any(discovered(spark, phones + orders))
 
 
+def test_found_numbers_reveal_further_patterns(spark):
+    # Made-up telephone numbers; those after "tel" never have a country code.
+    seeds = [f"call +1 (555) 010-{i:04d}" for i in range(400)]
+    shared = [f"{word} 555-01{i}" for word in ("call", "tel") for i in range(10, 30)]
+    further = [f"{word} 555-02{i}" for word in ("tel", "ring") for i in range(10, 12)]
+    found = discovered(spark, seeds + shared + further)[400:]
+    assert found == [[t.split()[1]] if t.split()[0] != "ring" else [] for t in shared + further]
+
+
 @pytest.mark.parametrize("most_sorted", [repeated_passages.MOST_SORTED, 300])
 def test_repeated_bytes_equal_a_direct_search(spark, most_sorted):
     length = 200
