@@ -45,7 +45,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     limited = F.col("level") * F.col("weight") >= most * F.col("source_size")
     return (
         weighted.withColumn("level", level)
-        .withColumn("open_level", F.min(F.when(~limited, F.struct(F.col("source_size") / F.col("weight"), F.col("level")))).over(whole)["level"])
+        # Levels fall from the first source below its limit on, so the largest is the one that holds.
+        .withColumn("open_level", F.max(F.when(~limited, F.col("level"))).over(whole))
         .withColumn("target", F.least(F.coalesce(F.col("open_level") * F.col("weight"), F.lit(float("inf"))), most * F.col("source_size")))
         .select("source", "source_size", "ranges", "target")
     )

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 import xxhash
 from odd_documents import documents, empty, prose
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def test_sources_reach_their_targets_and_reruns_agree(spark):
         assert target <= 2 * size + 1e-6 and abs(sum(taken) - target) <= 12
 
 
+@pytest.mark.parametrize("count", [6, 12])
+def test_equal_sources_reach_the_whole_size(spark, count):
+    sizes = spark.createDataFrame([(f"s{i:02d}", 100, 1) for i in range(count)], "source string, source_size long, ranges long")
+    targets = [r["target"] for r in source_mix.source_targets(sizes, [3, 1, 2], 1.5, 2).collect()]
+    assert abs(sum(targets) - 150 * count) < 1e-6 and max(targets) <= 200
+
+
 def test_taken_documents_keep_their_columns(spark):
     docs = documents(spark)
     taken = source_mix.take(docs, source_mix.word_count(F.col("text")), weights=[1], share=2.0)
