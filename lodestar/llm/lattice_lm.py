@@ -202,7 +202,7 @@ def score_documents(documents: DataFrame, model: str, held_out: Column, text: st
 
     scored = words.select("word", "c", lattice("word").alias("log_p"))
     back = listed.select("part", "place", "words").join(scored, F.col("words") == F.col("word")).select(F.col("part").alias("of_part"), "place", "c", "log_p")
-    floor, end_base = np.log10(train_tokens + 1.0) + np.log10(distinct + 1.0), float(np.log10(learned + 1))
+    floor, end_base = np.log10(train_tokens + distinct + 1.0), float(np.log10(learned + 1))
 
     def add_up(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         out = []

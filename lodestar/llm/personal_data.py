@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.llm.columns import set_aside
 from lodestar.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -197,7 +198,9 @@ def find_personal_data(documents: DataFrame, text: str = "text", to: str = "span
     these. Null and empty texts have no spans. A column that is already called
     ``to`` is replaced.
     """
-    column = F.col(text)
+    columns = [c for c in documents.columns if c != to]
+    documents, own = set_aside(documents)
+    column = F.col(own[text])
     by_format = {f"known_{k}": formatted(column, k) for k in KINDS}
     texts = (
         documents.where(column.rlike(f"[0-9]|{ADDRESS}")).withColumns(by_format)
@@ -225,8 +228,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", to: str = "span
         fitting = F.transform(f"known_{kind}", lambda s: span(s, True))
         return F.array_sort(F.concat(fitting, F.coalesce(F.transform(others, lambda s: span(s, False)), none)))
 
-    columns = [c for c in documents.columns if c != to]
-    return joined.withColumn("all_spans", F.concat(*map(of, KINDS))).select(*columns, F.col("all_spans").alias(to))
+    return joined.select(*(F.col(own[c]).alias(c) for c in columns), F.concat(*map(of, KINDS)).alias(to))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -245,5 +247,6 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redact_documents(documents: DataFrame, text: str = "text", **trust) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind; all rows and columns stay."""
-    found = find_personal_data(documents, text, "personal_spans", **trust)
-    return found.withColumn(text, redact(F.col(text), F.col("personal_spans"))).select(documents.columns)
+    plain, own = set_aside(documents)
+    found = find_personal_data(plain, own[text], "spans", **trust)
+    return found.withColumn(own[text], redact(F.col(own[text]), F.col("spans"))).select(plain.columns).toDF(*documents.columns)

@@ -43,7 +43,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Sources weighing 3, 1 and 2 in turn, mixed to 150 % of all words."""
     mixed = source_mix.mix(documents(spark, root), source_mix.word_count(F.col("text")), weights=[3, 1, 2], share=1.5, most=2)
-    return mixed.withColumn("taken", F.col("size") * F.col("times")).drop("times")
+    return mixed.withColumn("taken", F.col("size") * F.col("times") + F.col("part")).drop("times", "part")
 
 
 def text_quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.llm.columns import set_aside
 from lodestar.session import scratch_path, ship_package
 
 #: Bytes of the short substrings whose smallest hash names a stretch.
@@ -201,6 +202,9 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
     counts as empty, and texts shorter than ``length`` stay whole. Of windows
     with the same smallest hash, up to ``most_sorted`` are sorted in one task.
     """
+    columns = [c for c in documents.columns if c != to]
+    documents, own = set_aside(documents)
+    text = own[text]
     spans = repeated_spans(documents, text, length, most_sorted).groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeated_spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, remaining binary")
@@ -220,4 +224,4 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
 
     joined = documents.withColumn("repeated_hash", F.xxhash64(text)).join(spans.withColumnRenamed("text_hash", "spans_hash"), F.col("repeated_hash") == F.col("spans_hash"), "left")
     removed: Column = remove(F.col(text), F.col("repeated_spans.first"), F.col("repeated_spans.last"))
-    return joined.withColumn(to, removed).select(*(c for c in documents.columns if c != to), to)
+    return joined.select(*(F.col(own[c]).alias(c) for c in columns), removed.alias(to))

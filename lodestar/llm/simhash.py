@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.llm.columns import set_aside
 from lodestar.llm.components import smallest_reachable
 from lodestar.session import cut_lineage, ship_package
 
@@ -140,8 +141,11 @@ def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "
     Of several rows with that id one stays. Null ids count as one id that is
     larger than all others.
     """
+    columns = documents.columns
+    documents, names = set_aside(documents)
+    id, text = names[id], names[text]
     own = F.col("id").eqNullSafe(F.col("component_id"))
     first = grouped(documents, id, text, shingle, distance).where(own).groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*")
     named = documents.withColumn("kept_hash", F.xxhash64(text))
     kept = named.join(first, named[id].eqNullSafe(first["id"]) & (F.col("kept_hash") == F.col("text_hash")), "left_semi")
-    return kept.dropDuplicates([id, "kept_hash"]).drop("kept_hash")
+    return kept.dropDuplicates([id, "kept_hash"]).drop("kept_hash").toDF(*columns)

@@ -4,7 +4,7 @@ Every document gets a hash-random key. Within a source the documents are
 ordered by it in ranges of about equal size; sums over the ranges, then over
 the documents of each range, give each document its place in the source's
 running count of words. A source gives whole passes over its documents, and
-then those before its budget's end. A source of any size spreads over as many
+then those before its budget's end, the last of them in part. A source of any size spreads over as many
 ranges as its rows ask for.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.llm.columns import set_aside
 from lodestar.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,12 +60,14 @@ def mix(
     """How often the mix takes each document.
 
     Returns ``id``, the columns ``keep``, ``size``, ``source_size``, ``target``
-    (of the document's source) and ``times``, one row for each row of
+    (of the document's source), ``times`` and ``part``, one row for each row of
     ``documents``. ``size`` counts a document's words or tokens; ``share`` sets
     the mix's size against all documents, and ``most`` how often a document may
-    be taken. The document at the end of a budget is taken if that brings the
-    sum nearer to it. Documents of equal keys follow their id and size. Reruns
-    give the same mix. Empty documents are taken in every whole pass.
+    be taken. The document is taken whole ``times`` times. Where a budget ends
+    within it, the first ``part`` of its words are taken once more, so a
+    source's sum is its target, rounded. Documents of equal keys follow their
+    id and size. Reruns give the same mix. Empty documents are taken in every
+    whole pass.
     """
     sized = cut_lineage(
         documents.select(F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"), *keep)
@@ -82,22 +85,34 @@ def mix(
     )
     inside = Window.partitionBy("source", "range").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
-    rest = F.col("target") - passes * F.col("source_size")
+    rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long") - F.col("start") - F.col("within")
+    whole = (F.col("size") > 0) & (rest >= F.col("size"))
     return (
         ranged.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("start_source")) & (F.col("range") == F.col("start_range")))
-        .withColumn("times", (passes + F.when(F.col("start") + F.col("within") + F.col("size") / 2 < rest, 1).otherwise(0)).cast("long"))
-        .select(F.col("id").alias(id), *keep, "size", "source_size", "target", "times")
+        .withColumns({"times": passes.cast("long") + whole.cast("long"), "part": F.when(whole, 0).otherwise(F.greatest(rest, F.lit(0))).cast("long")})
+        .select(F.col("id").alias(id), *keep, "size", "source_size", "target", "times", F.least("part", "size").alias("part"))
     )
 
 
-def take(documents: DataFrame, size: Column, id: str = "doc_id", source: str = "source", **weights) -> DataFrame:
-    """The mix itself: each row of ``documents`` as often as ``mix`` takes it.
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its word number ``count``."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), count.cast("int")), "")
 
-    Rows that share an id are taken alike, as often as the most wanted of them.
+
+def take(documents: DataFrame, text: str = "text", id: str = "doc_id", source: str = "source", **weights) -> DataFrame:
+    """The mix itself, by words: each row of ``documents`` as often as ``mix`` takes it.
+
+    Where a budget ends within a document, one more row has its text up to
+    there. Rows that share an id are taken alike, as often as the most wanted
+    of them. All columns stay.
     """
-    mixed = mix(documents, size, id, source, **weights)
-    wanted = mixed.where("times > 0").groupBy(F.col(id).alias("wanted_id")).agg(F.max("times").alias("wanted_times"))
-    found = documents.join(wanted, documents[id].eqNullSafe(wanted["wanted_id"]))
-    repeated = found.withColumn("wanted_pass", F.explode(F.sequence(F.lit(1).cast("long"), "wanted_times")))
-    return repeated.select(*(documents[c] for c in documents.columns))
+    plain, own = set_aside(documents)
+    mixed = mix(plain, word_count(F.col(own[text])), own[id], own[source], **weights)
+    most = F.max(F.struct("times", "part")).alias("most")
+    wanted = mixed.where("times > 0 or part > 0").groupBy(F.col(own[id]).alias("wanted_id")).agg(most).select("wanted_id", "most.*")
+    found = plain.join(wanted, F.col(own[id]).eqNullSafe(F.col("wanted_id")))
+    whole = F.array_repeat(F.lit(0).cast("long"), F.col("times").cast("int"))
+    repeated = found.withColumn("words", F.explode(F.when(F.col("part") > 0, F.array_append(whole, F.col("part"))).otherwise(whole)))
+    kept = F.when(F.col("words") > 0, first_words(F.col(own[text]), F.col("words"))).otherwise(F.col(own[text]))
+    return repeated.withColumn(own[text], kept).select(plain.columns).toDF(*documents.columns)

@@ -10,7 +10,7 @@ import xxhash
 from odd_documents import documents, empty, prose
 from pyspark.sql import functions as F
 
-from lodestar.llm import quality_rules, simhash, source_mix
+from lodestar.llm import personal_data, quality_rules, repeated_passages, simhash, source_mix
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -27,11 +27,12 @@ def test_sources_reach_their_targets_and_reruns_agree(spark):
     sources = {}
     for r in rows:
         assert 0 <= r["times"] <= 2
-        sources.setdefault((r["source_size"], r["target"]), []).append(r["size"] * r["times"])
+        assert 0 <= r["part"] < max(1, r["size"]) and r["size"] * r["times"] + r["part"] <= 2 * r["size"]
+        sources.setdefault((r["source_size"], r["target"]), []).append(r["size"] * r["times"] + r["part"])
     total = sum(size for size, _ in sources)
     assert abs(sum(target for _, target in sources) - 1.5 * total) < 1e-6 * total
     for (size, target), taken in sources.items():
-        assert target <= 2 * size + 1e-6 and abs(sum(taken) - target) <= 12
+        assert target <= 2 * size + 1e-6 and abs(sum(taken) - target) <= 0.5
 
 
 @pytest.mark.parametrize("count", [6, 12])
@@ -43,11 +44,34 @@ def test_equal_sources_reach_the_whole_size(spark, count):
 
 def test_taken_documents_keep_their_columns(spark):
     docs = documents(spark)
-    taken = source_mix.take(docs, source_mix.word_count(F.col("text")), weights=[1], share=2.0)
+    taken = source_mix.take(docs, weights=[1], share=2.0)
     assert taken.columns == docs.columns and taken.count() == 2 * docs.count()
     assert mixed(empty(spark)).count() == 0
 
 
+def test_a_budget_ends_within_a_document(spark):
+    docs = spark.createDataFrame([(i, f" {prose(i, 40)}\n", "one" if i % 3 else "two") for i in range(30)], "doc_id long, text string, source string")
+    taken = source_mix.take(docs, weights=[1, 5], share=0.37).collect()
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    cut = [r["text"] for r in taken if r["text"] != whole[r["doc_id"]]]
+    assert len(cut) == 2 and all(any(t.startswith(c) for t in whole.values()) for c in cut)
+    assert sum(len(r["text"].split()) for r in taken) == round(0.37 * 1200)
+
+
+INSIDE = ["text_hash", "added", "kept_hash", "repeated_hash", "wanted_times", "times", "part", "words", "known_hash", "spans_hash", "repeated_spans", "id", "print", "root", "own_0", "covered", "other", "wanted_id", "all_spans"]
+
+
+@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, source_mix.take, personal_data.redact_documents, repeated_passages.remove_repeated_passages, lambda d: quality_rules.drop_low_quality(d, MODEL)])
+def test_columns_named_like_those_inside_stay_as_they_are(spark, operator):
+    texts = {i: prose(i, 60) for i in range(8)}
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    named = docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")).alias(c) for c in INSIDE])
+    rows = operator(named).collect()
+    assert len(rows) == 8
+    for r in rows:
+        assert r["text"] == texts[r["doc_id"]] and all(r[c] == f"{c} {r['doc_id']}" for c in INSIDE)
+
+
 def measures(text):
     words = WORD.findall(text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

@@ -147,7 +147,7 @@ def test_word_model_equals_a_direct_count(spark):
     texts = [(r["doc_id"], r["out"], (r["text"] or "").encode().lower().split() + [None]) for r in docs.select("doc_id", out.alias("out"), "text").collect()]
     counts = Counter(w for _, held, words in texts if not held for w in words)
     total = sum(counts.values())
-    expected = sorted((str(i), held, len(w), sum(counts[x] > 0 for x in w), total, round(sum(math.log10((counts[x] + 1) / (total + 1) / (len(counts) + 1)) for x in w), 4)) for i, held, w in texts)
+    expected = sorted((str(i), held, len(w), sum(counts[x] > 0 for x in w), total, round(sum(math.log10((counts[x] + 1) / (total + 1 * (len(counts) + 1))) for x in w), 4)) for i, held, w in texts)
     assert sorted((str(r[0]), *r[1:5], round(r["base_score"], 4)) for r in rows) == expected
     assert all(r["score"] < 0 for r in rows)
     assert lattice_lm.score_documents(empty(spark), MODEL, F.lit(False)).count() == 0
