@@ -32,7 +32,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their weights."""
-    return source_mix.take(docs, source_mix.word_count(F.col("text")), weights=[3, 1, 2], share=1.5, most=2)
+    return source_mix.take(docs, weights=[3, 1, 2], share=1.5, most=2)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
