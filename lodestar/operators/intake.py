@@ -37,9 +37,9 @@ INTAKE_COLUMNS = (
 
 def _parsed_fields(body: Column) -> dict[str, Column]:
     # The parser ignores what follows a complete value, so the body is read as
-    # the first element of a list whose second one must still be there.
+    # the first element of a list whose second one must be there, and the last.
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "end"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("end")
+    whole = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("end") & F.variant_get(listed, "$[2]", "variant").isNull()
     v = F.variant_get(listed, "$[0]", "variant")
     is_object = whole & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     text_v = F.variant_get(v, "$.text", "variant")

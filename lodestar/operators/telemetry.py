@@ -32,3 +32,9 @@ def engagements(events: DataFrame) -> DataFrame:
     """Open and like events that name an item."""
     wanted = with_action(events).filter(F.col("act").isin("open_card", "like") & F.col("item_id").isNotNull())
     return distinct_events(wanted)
+
+
+def first_engagements(events: DataFrame) -> DataFrame:
+    """``user_id``, ``item_id`` and ``ts`` of the first open or like for each user and item."""
+    wanted = with_action(events.filter(F.col("item_id").isNotNull())).filter(F.col("act").isin("open_card", "like"))
+    return wanted.groupBy("user_id", "item_id").agg(F.min("ts").alias("ts"))

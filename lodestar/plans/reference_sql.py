@@ -66,13 +66,15 @@ query_vec AS (
 """
 
 
-def cosine(a: str, b: str) -> str:
-    """Cosine of two double lists, 0 when a norm is 0, rounded to 6 places."""
+def cosine_raw(a: str, b: str) -> str:
+    """Cosine of two double lists, 0 when a norm is 0."""
     norms = f"(sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b})))"
-    return (
-        f"round(CASE WHEN {norms} = 0 THEN 0.0 "
-        f"ELSE list_dot_product({a}, {b}) / {norms} END, 6)"
-    )
+    return f"(CASE WHEN {norms} = 0 THEN 0.0 ELSE list_dot_product({a}, {b}) / {norms} END)"
+
+
+def cosine(a: str, b: str) -> str:
+    """``cosine_raw`` rounded to 6 places."""
+    return f"round({cosine_raw(a, b)}, 6)"
 
 
 PAIRS_CTE = f"""
@@ -698,3 +700,45 @@ judged AS (
 SELECT m.method, count(query_id) AS requests, avg(recall) AS recall, avg((recall > 0)::INTEGER) AS hit_rate, avg(reciprocal) AS mrr
 FROM (VALUES ('vectors'), ('terms'), ('hashed')) m(method) LEFT JOIN judged USING (method) GROUP BY m.method
 """
+
+_ENGAGED = """engaged AS (SELECT user_id, item_id, min(ts) AS ts FROM e WHERE act IN ('open_card', 'like') AND item_id IS NOT NULL GROUP BY ALL)"""
+
+CO_ENGAGED_ITEMS_SQL = f"""
+WITH {_EV}, {_ENGAGED},
+known AS (SELECT user_id, item_id FROM engaged WHERE item_id IN (SELECT item_id FROM tracks)),
+chosen AS (SELECT item_id, count(*) AS n FROM known GROUP BY ALL),
+shared AS (SELECT a.item_id, b.item_id AS other_id, count(*) AS users FROM known a JOIN known b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+scored AS (SELECT s.*, round(users / sqrt(a.n * b.n), 6) AS score FROM shared s JOIN chosen a USING (item_id) JOIN chosen b ON b.item_id = s.other_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, other_id) AS rank FROM scored)
+SELECT item_id, rank::INTEGER AS rank, other_id, users, score FROM r WHERE rank <= 10
+"""
+
+USER_HISTORY_RECOMMEND_SQL = f"""
+WITH {INTAKE_CTE}, {VECTORS_CTE}, {_EV}, {_ENGAGED},
+asked AS (SELECT v.query_id, v.user_id, v.ts, v.k, q.emb FROM valid v JOIN query_vec q USING (query_id)),
+parts AS (
+  SELECT a.query_id, p.i, avg(i.emb[p.i]) AS x, count(*) AS n
+  FROM asked a JOIN engaged g ON g.user_id = a.user_id AND g.ts < a.ts JOIN item_vec i ON i.item_id = g.item_id, range(1, 33) p(i) GROUP BY ALL
+),
+taste AS (SELECT query_id, list(x ORDER BY i) AS taste, max(n) AS history FROM parts GROUP BY ALL),
+s AS (
+  SELECT a.query_id, a.k, i.item_id, coalesce(t.history, 0) AS history, {cosine_raw('a.emb', 'i.emb')} AS by_query, {cosine_raw('t.taste', 'i.emb')} AS by_taste
+  FROM asked a LEFT JOIN taste t USING (query_id), item_vec i
+),
+m AS (SELECT *, round(CASE WHEN history > 0 THEN (by_query + by_taste) / 2 ELSE by_query END, 6) AS score FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, item_id) AS rank FROM m)
+SELECT query_id, rank::INTEGER AS rank, item_id, score, history FROM r WHERE rank <= k
+"""
+
+STREAM_CARD_OUTCOMES_SQL = f"""
+WITH {_EV},
+v AS (SELECT DISTINCT ON (view_id) * FROM card_views WHERE item_id IS NOT NULL),
+touch AS (SELECT event_id, query_id, item_id, act, ts FROM e WHERE act IN ('open_card', 'like', 'dismiss') AND item_id IS NOT NULL),
+owned AS (
+  SELECT t.event_id, t.act, t.ts, arg_max(v.view_id, (v.shown_at, v.view_id)) AS view_id
+  FROM touch t JOIN v ON v.query_id = t.query_id AND v.item_id = t.item_id AND v.shown_at <= t.ts GROUP BY ALL
+)
+SELECT v.view_id, v.query_id, v.item_id, v.rank, v.shown_at, min(ts) FILTER (WHERE act = 'open_card') AS opened_at,
+  min(ts) FILTER (WHERE act = 'like') AS liked_at, min(ts) FILTER (WHERE act = 'dismiss') AS dismissed_at
+FROM v LEFT JOIN owned USING (view_id) GROUP BY ALL
+"""

@@ -117,7 +117,7 @@ def test_turn_pairs_keep_orphan_answers_and_unanswered(spark):
 
 def test_bodies_with_trailing_text_and_digits_with_a_newline_are_rejected(spark):
     # Bodies spoilt on purpose.
-    bodies = ['{"text": "a"} junk', '{"text": "a"}, {"text": "b"}', '{"text": "a", "k": "5\\n"}', '{"text": "a", "k": "5"}']
+    bodies = ['{"text": "a"} junk', '{"text": "a"}, {"text": "b"}', '{"text": "a", "k": "5\\n"}', '{"text": "a", "k": "5"}', '{"text": "a"}, "end"']
     rows = [(i, 1, 1, at(i), at(i), body) for i, body in enumerate(bodies)]
     found = parse_requests(spark.createDataFrame(rows, SCHEMAS["requests"])).orderBy("query_id").collect()
-    assert [(r["valid"], r["reason"]) for r in found] == [(False, "bad_json"), (False, "bad_json"), (False, "bad_k"), (True, None)]
+    assert [(r["valid"], r["reason"]) for r in found] == [(False, "bad_json"), (False, "bad_json"), (False, "bad_k"), (True, None), (False, "bad_json")]
