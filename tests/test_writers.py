@@ -45,9 +45,9 @@ def test_trends_keep_the_largest_time_through_a_batch_without_engagements(spark)
             "event_id", "user_id", F.col("ts").cast("timestamp"), F.col("received_at").cast("timestamp"), "action",
             F.lit(None).cast("long").alias("conv_id"), F.lit(1).cast("long").alias("query_id"), "item_id", F.lit(1).alias("rank"), F.lit("web").alias("client"),
         ).coalesce(1).write.mode("append").parquet(source)
-        _, late, state = J.run_stream_trending(spark, source, job)
+        _, late = J.run_stream_trending(spark, source, job)
     assert [r.event_id for r in spark.read.parquet(late).collect()] == [2]
-    assert [r.item_id for r in state.read_latest(None).collect()] == [8]
+    assert [r.item_id for r in J.open_trends(spark, job).collect()] == [8]
 
 
 def test_a_model_encodes_both_requests_and_items(spark):
