@@ -28,10 +28,14 @@ def with_action(events: DataFrame, name: str = "act") -> DataFrame:
     return events.withColumn(name, normalise_action("action"))
 
 
+def touches(events: DataFrame, *actions: str) -> DataFrame:
+    """Distinct events with one of ``actions``, as ``act``, that name an item."""
+    return distinct_events(with_action(events.filter(F.col("item_id").isNotNull())).filter(F.col("act").isin(*actions)))
+
+
 def engagements(events: DataFrame) -> DataFrame:
     """Open and like events that name an item."""
-    wanted = with_action(events).filter(F.col("act").isin("open_card", "like") & F.col("item_id").isNotNull())
-    return distinct_events(wanted)
+    return touches(events, "open_card", "like")
 
 
 def first_engagements(events: DataFrame) -> DataFrame:

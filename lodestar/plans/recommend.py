@@ -23,7 +23,7 @@ from lodestar.functions.vectors import DIMENSION
 from lodestar.operators import item_vectors as iv
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import rank_candidates, score_blocks, top_k
-from lodestar.operators.telemetry import distinct_events, with_action
+from lodestar.operators.telemetry import touches
 from lodestar.session import cut_lineage, scratch_path
 from lodestar.sources.catalog import Tables
 
@@ -148,12 +148,9 @@ def recommend_responses(spark: SparkSession, root: str) -> DataFrame:
     first hit, and the ordered titles."""
     t = Tables(spark, root)
     r = responses(parse_requests(t.requests), t)
-    first = r.select("query_id", F.try_element_at("recommendations", F.lit(1))["item_id"].alias("_first"))
-    cat = first.join(
-        t.tracks.select(F.col("item_id").alias("_first"), "category"), "_first", "left"
-    )
+    first = F.try_element_at("recommendations", F.lit(1))["item_id"]
     return (
-        r.join(cat.select("query_id", "category"), "query_id", "left")
+        r.withColumn("_first", first).join(t.tracks.select(F.col("item_id").alias("_first"), "category"), "_first", "left")
         .select(
             "query_id",
             "query",
@@ -303,14 +300,12 @@ def recommend_diversity(spark: SparkSession, root: str) -> DataFrame:
 def open_card_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per opened card: was the item among the request's hits, at what rank."""
     t = Tables(spark, root)
-    opens = (
-        with_action(distinct_events(t.ui_events))
-        .filter(
-            (F.col("act") == "open_card") & F.col("query_id").isNotNull() & F.col("item_id").isNotNull()
-        )
-        .select("event_id", "query_id", "item_id", F.col("rank").alias("shown_rank"))
+    opens = touches(t.ui_events.filter(F.col("query_id").isNotNull()), "open_card").select(
+        "event_id", "query_id", "item_id", F.col("rank").alias("shown_rank")
     )
-    h = hits(parse_requests(t.requests), t).select(
+    # Only requests with an opened card are scored.
+    asked = parse_requests(t.requests.join(opens.select("query_id"), "query_id", "left_semi"))
+    h = hits(asked, t).select(
         "query_id", "item_id", F.col("rank").alias("hit_rank")
     )
     return opens.join(h, ["query_id", "item_id"], "left").select(

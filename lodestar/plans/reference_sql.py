@@ -742,3 +742,17 @@ SELECT v.view_id, v.query_id, v.item_id, v.rank, v.shown_at, min(ts) FILTER (WHE
   min(ts) FILTER (WHERE act = 'like') AS liked_at, min(ts) FILTER (WHERE act = 'dismiss') AS dismissed_at
 FROM v LEFT JOIN owned USING (view_id) GROUP BY ALL
 """
+
+CHAT_LOG_RECONCILE_SQL = f"""
+WITH {INTAKE_CTE},
+m AS (SELECT DISTINCT ON (conv_id, seq) * FROM messages),
+n AS (SELECT *, lead(type) OVER (PARTITION BY conv_id ORDER BY seq) AS next_type FROM m),
+q AS (SELECT conv_id, seq, next_type, regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS text FROM n WHERE type = 'user'),
+r AS (SELECT conv_id, query_id, ts, regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS text FROM intake_checked),
+qn AS (SELECT *, row_number() OVER (PARTITION BY conv_id, text ORDER BY seq) AS nth FROM q),
+rn AS (SELECT *, row_number() OVER (PARTITION BY conv_id, text ORDER BY ts, query_id) AS nth FROM r)
+SELECT coalesce(q.conv_id, r.conv_id) AS conv_id, q.seq, r.query_id,
+  CASE WHEN r.query_id IS NULL THEN 'not_received' WHEN q.seq IS NULL AND r.text IS NULL THEN 'unreadable' WHEN q.seq IS NULL THEN 'not_logged'
+       WHEN q.next_type = 'ai' THEN 'answered' ELSE 'unanswered' END AS outcome
+FROM qn q FULL OUTER JOIN rn r ON q.conv_id = r.conv_id AND q.text = r.text AND q.nth = r.nth
+"""

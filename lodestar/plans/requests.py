@@ -28,9 +28,9 @@ def daily_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def late_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests that reached the server more than five minutes after sending."""
-    r = Tables(spark, root).requests.dropDuplicates(["query_id"])
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
-    return r.filter(delay > F.lit(LATE_MICROS)).select(
+    r = Tables(spark, root).requests.filter(delay > F.lit(LATE_MICROS)).dropDuplicates(["query_id"])
+    return r.select(
         "query_id", "user_id", "ts", "received_at", (delay / F.lit(1_000_000.0)).alias("delay_seconds")
     )
 

@@ -12,7 +12,7 @@ from lodestar.functions.vectors import DIMENSION, scale_to_unit
 from lodestar.operators import sequence as S
 from lodestar.operators.item_vectors import latest_usable_vectors
 from lodestar.operators.scoring import rank_candidates, score_blocks
-from lodestar.operators.telemetry import distinct_events, engagements, with_action
+from lodestar.operators.telemetry import distinct_events, engagements, touches, with_action
 from lodestar.sources.catalog import Tables
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -37,7 +37,7 @@ def seen_items(spark: SparkSession, root: str) -> DataFrame:
 def item_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogue item: opens, likes, dismisses, users and like rate."""
     t = Tables(spark, root)
-    e = _events(spark, root).filter(F.col("act").isin("open_card", "like", "dismiss"))
+    e = touches(t.ui_events, "open_card", "like", "dismiss")
     per_item = e.groupBy("item_id").agg(
         F.count(F.when(F.col("act") == "open_card", True)).alias("opens"),
         F.count(F.when(F.col("act") == "like", True)).alias("likes"),
@@ -58,7 +58,8 @@ def item_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def open_rank_profile(spark: SparkSession, root: str) -> DataFrame:
     """Share of card opens at each shown position."""
-    e = _events(spark, root).filter((F.col("act") == "open_card") & F.col("rank").isNotNull())
+    opens = with_action(Tables(spark, root).ui_events.filter(F.col("rank").isNotNull())).filter(F.col("act") == "open_card")
+    e = distinct_events(opens)
     per_rank = e.groupBy("rank").agg(F.count("*").alias("opens"), F.countDistinct("user_id").alias("users"))
     total = Window.partitionBy()
     return per_rank.select(
@@ -175,12 +176,7 @@ def personal_recommend(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     """
     t = Tables(spark, root)
     taste = user_taste(t.ui_events, t.tracks, t.track_vectors)
-    seen = (
-        _events(spark, root)
-        .filter(F.col("act").isin("open_card", "like", "dismiss") & F.col("item_id").isNotNull())
-        .select("user_id", "item_id")
-        .distinct()
-    )
+    seen = touches(t.ui_events, "open_card", "like", "dismiss").select("user_id", "item_id").distinct()
     n_seen = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
     queries = taste.join(n_seen, "user_id", "left").select(
         F.col("user_id").alias("qid"),
@@ -226,7 +222,7 @@ def category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Per category group of the touched item: opens, likes, dismisses,
     distinct users and like rate."""
     t = Tables(spark, root)
-    e = _events(spark, root).filter(F.col("act").isin("open_card", "like", "dismiss"))
+    e = touches(t.ui_events, "open_card", "like", "dismiss")
     groups = t.tracks.select("item_id", canonical_group("category").alias("category"))
     return (
         e.join(groups, "item_id")
