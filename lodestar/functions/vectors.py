@@ -60,3 +60,8 @@ def scale_to_unit(vec: Column | str) -> Column:
             lambda x: F.when(acc == F.lit(0.0), F.lit(0.0)).otherwise(x.cast("double") / F.sqrt(acc)),
         ),
     )
+
+
+def dot(a: Column | str, b: Column | str) -> Column:
+    """Inner product of two vectors of one size."""
+    return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

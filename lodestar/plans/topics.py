@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.vectors import DIMENSION, is_all_zero, scale_to_unit
+from lodestar.functions.vectors import DIMENSION, dot, is_all_zero, scale_to_unit
 from lodestar.operators.clustering import assign_clusters, spherical_kmeans
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.item_vectors import unit_query_vectors
@@ -17,10 +17,6 @@ from lodestar.sources.catalog import Tables
 FEWEST, MOST_TOPICS = 2, 50
 
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
-
 def mean_vector(vector: str, size: int = DIMENSION) -> Column:
     return F.array(*[F.avg(F.get(vector, F.lit(i))) for i in range(size)])
 

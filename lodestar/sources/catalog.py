@@ -65,3 +65,7 @@ class Tables:
     @cached_property
     def ui_events(self) -> DataFrame:
         return self.read("ui_events")
+
+    @cached_property
+    def card_views(self) -> DataFrame:
+        return self.read("card_views")
