@@ -51,10 +51,10 @@ IDENTIFIER = (
 )
 #: Tells addresses from numbers.
 ADDRESS = rf"@|{AT}"
-#: Characters before a span in which its context is looked for.
-REACH = 64
-#: The last word with a letter or digit.
-LAST_WORD = r"([^\x20\x09-\x0D]*[\p{L}\p{N}][^\x20\x09-\x0D]*+)[^\p{L}\p{N}]*+\z"
+#: Of a longer word, as in scripts without spaces, so many of its last characters are the context.
+LONGEST = 64
+#: The last word with a letter or digit, in a text that is read backwards.
+LAST_WORD = r"\A(?:[^\p{L}\p{N}]*[\x20\x09-\x0D])?([^\x20\x09-\x0D]*[\p{L}\p{N}][^\x20\x09-\x0D]*+)"
 SPAN = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
@@ -68,7 +68,7 @@ def matches(text: Column, pattern: str) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        word = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(REACH)), LAST_WORD, 1))
+        word = F.lower(F.reverse(F.left(F.regexp_extract(F.reverse(pair["gap"]), LAST_WORD, 1), F.lit(LONGEST))))
         context = F.when(word != "", word).otherwise(done["context"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), context.alias("context"))
         return F.struct(end.alias("at"), context.alias("context"), F.concat(done["spans"], F.array(span)).alias("spans"))
