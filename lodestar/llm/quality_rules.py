@@ -194,9 +194,12 @@ def judge(measured: DataFrame, language: str, fence: float = 1.5, far_fence: flo
     above = F.hypot((F.col("f")[2] + far_fence * f_spread) / F.sqrt("n_words"), F.col("t")[2] + far_fence * t_spread)
     usual_fertility = strayed.between(-below, above)
     few_bytes = F.col("n_byte_tokens") <= most_bytes * F.col("n_tokens")
+    # Texts of one language meet their bands in many tasks, copies of one text too.
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    bands = entropies.join(fertilities, F.col("e_group") == F.col("f_group")).withColumn("e_part", every_part)
+    dealt = marked.withColumn("dealt", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int"))
     return (
-        marked.join(entropies, (F.col("group") == F.col("e_group")) & (F.col("length") == F.col("e_length")), "left")
-        .join(fertilities, F.col("group") == F.col("f_group"), "left")
+        dealt.join(bands, (F.col("group") == F.col("e_group")) & (F.col("length") == F.col("e_length")) & (F.col("dealt") == F.col("e_part")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual_entropy & usual_fertility & few_bytes, F.lit(True)))
         .select(*measured.columns, "base_failed", "kept")
     )
