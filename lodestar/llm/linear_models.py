@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ def ngram_buckets(data: bytes, orders: range, bits: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float = 1.0, epochs: int = 12, seed: int = 1) -> np.ndarray:
+def fit_hinge(rows: Sequence[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float = 1.0, epochs: int = 12, seed: int = 1) -> np.ndarray:
     """Weights of a linear classifier with hinge loss, by dual coordinate descent.
 
     Each row is (places, values) of a sparse vector of unit length; ``signs``

@@ -27,7 +27,7 @@ SIZE = 2**BITS + RUNS
 
 
 def indicators(text: str | None) -> np.ndarray:
-    """Places of the features that the text has."""
+    """For each feature whether the text has it."""
     data = (text or "").encode()
     has = np.zeros(SIZE, bool)
     has[ngram_buckets(data, ORDERS, BITS)] = True
@@ -37,7 +37,26 @@ def indicators(text: str | None) -> np.ndarray:
     while run < RUNS and same.any():
         has[2**BITS + run] = True
         same, run = same[1:] & same[:-1], run + 1
-    return np.flatnonzero(has)
+    return has
+
+
+class Sample:
+    """Texts as one bit a feature, so that their size does not depend on the texts' length."""
+
+    def __init__(self, bits: list[bytes], scale: np.ndarray | None = None):
+        self.bits, self.scale = bits, scale
+
+    def __len__(self) -> int:
+        return len(self.bits)
+
+    def places(self, i: int) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(np.frombuffer(self.bits[i], np.uint8), count=SIZE))
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the text's features and their scaled values, of unit length."""
+        places = self.places(i)
+        values = self.scale[places]
+        return places, values / max(np.sqrt(values @ values), 1e-9)
 
 
 @dataclass
@@ -52,36 +71,35 @@ class QualityModel:
         return float(self.weights[places] @ values / max(np.sqrt(values @ values), 1e-9) + self.weights[SIZE])
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(indicators(text)) + self.offset, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(np.flatnonzero(indicators(text))) + self.offset, -30, 30))))
 
 
 def fit(texts: DataFrame, text: str, label: str, most: int = 3000, labels: DataFrame | None = None, id: str | None = None) -> QualityModel:
     """Learn from ``texts``, whose ``label`` is 1 for good and 0 for bad; it may be in a table ``labels`` with the same ``id``.
 
     The model is fitted on the driver from at most about ``most`` texts of each
-    label; their features are found on the executors.
+    label; their features are found on the executors, 8 KB for each text.
     """
     ship_package(texts.sparkSession)
 
     @F.pandas_udf("binary")
     def features(column: pd.Series) -> pd.Series:
-        return pd.Series([indicators(t).astype("<u4").tobytes() for t in column], dtype=object)
+        return pd.Series([np.packbits(indicators(t)).tobytes() for t in column], dtype=object)
 
-    sample = labelled_sample(texts, text, label, most, labels, id).select("label", F.crc32("text").alias("draw"), features("text").alias("places")).orderBy("draw", "label").collect()
-    rows = [np.frombuffer(r["places"], "<u4") for r in sample]
+    sample = labelled_sample(texts, text, label, most, labels, id).select("label", F.crc32("text").alias("draw"), features("text").alias("bits")).orderBy("draw", "label").collect()
+    rows = Sample([bytes(r["bits"]) for r in sample])
     good = np.array([r["label"] == 1 for r in sample], bool)
     if good.all() or not good.any():
         return QualityModel(np.zeros(SIZE), np.zeros(SIZE + 1), 1.0, 0.0 if not len(good) else 5.0 if good.all() else -5.0)
     counts = np.ones((2, SIZE))
-    for places, is_good in zip(rows, good):
-        counts[int(is_good), places] += 1
+    for i, is_good in enumerate(good):
+        counts[int(is_good), rows.places(i)] += 1
     shares = counts / counts.sum(axis=1, keepdims=True)
     model = QualityModel(np.log(shares[1] / shares[0]), np.zeros(SIZE + 1), 1.0, 0.0)
     seen = np.arange(len(rows)) % 5 > 0
-    scaled = [(p, v / max(np.sqrt(v @ v), 1e-9)) for p in rows for v in [model.ratios[p]]]
     signs = np.where(good, 1.0, -1.0)
-    model.weights = fit_hinge([x for x, s in zip(scaled, seen) if s], signs[seen], SIZE)
-    margins = np.array([model.margin(p) for p in rows])
+    model.weights = fit_hinge(Sample([b for b, s in zip(rows.bits, seen) if s], model.ratios), signs[seen], SIZE)
+    margins = np.array([model.margin(rows.places(i)) for i in range(len(rows))])
     check = ~seen if len(set(good[~seen])) == 2 else seen | True
     model.slope, model.offset = fit_probability(margins[check], good[check])
     return model
