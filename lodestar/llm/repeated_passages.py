@@ -33,16 +33,16 @@ GRAM = 32
 STRETCH, GROUP = 200, 80_000
 #: Windows of one smallest hash that are still sorted in one task: about 100 MB.
 MOST_SORTED = 2_000_000
-STEP = 0x9E3779B97F4A7C15
+STEP, OTHER_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 RUNS = "text_hash long, start int, windows int, anchor long, digest long, again boolean"
 COVERED = "anchor long, digest long, first int, last int"
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
+def gram_hashes(data: np.ndarray, base: int = STEP) -> np.ndarray:
     """Hash of every substring of GRAM bytes, doubling the length in each step."""
     hashes, length = data.astype(np.uint64) + np.uint64(1), 1
     while length < GRAM:
-        hashes = hashes[:-length] * np.uint64(pow(STEP, length, 2**64)) + hashes[length:]
+        hashes = hashes[:-length] * np.uint64(pow(base, length, 2**64)) + hashes[length:]
         length *= 2
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
@@ -100,13 +100,13 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
-def window_digests(text: bytes, length: int) -> np.ndarray:
+def window_digests(text: bytes, length: int, base: int) -> np.ndarray:
     """Hash of every window, from those of the substrings that cover it."""
-    grams = gram_hashes(np.frombuffer(text, np.uint8))
+    grams = gram_hashes(np.frombuffer(text, np.uint8), base)
     count = len(text) - length + 1
     digests = np.zeros(count, np.uint64)
     for at in [*range(0, length - GRAM, GRAM), length - GRAM]:
-        digests = (digests ^ grams[at : at + count]) * np.uint64(STEP)
+        digests = (digests ^ grams[at : at + count]) * np.uint64(base)
         digests ^= digests >> np.uint64(32)
     return digests.view(np.int64)
 
@@ -115,23 +115,24 @@ def dealt_windows(texts: DataFrame, length: int) -> DataFrame:
     """What ``repeated_windows`` finds, as COVERED, for groups of any size.
 
     ``texts`` has anchor, digest and passage. Counts are summed up before they
-    move, so a window that all passages share costs one row a task.
+    move, so a window that all passages share costs one row a task. Windows
+    count as equal if 128 bits of hashes and their smallest substring's agree.
     """
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                found = [window_digests(passage, length) for passage in part["passage"]]
+                found, checks = ([window_digests(passage, length, base) for passage in part["passage"]] for base in (STEP, OTHER_STEP))
                 sizes = [len(f) for f in found]
                 yield pd.DataFrame({
                     "anchor": np.repeat(part["anchor"].to_numpy(), sizes), "digest": np.repeat(part["digest"].to_numpy(), sizes),
-                    "place": np.concatenate([np.arange(n) for n in sizes]), "window": np.concatenate(found),
+                    "place": np.concatenate([np.arange(n) for n in sizes]), "window": np.concatenate(found), "check": np.concatenate(checks),
                 })
 
-    windows = stored(texts.mapInPandas(digests, "anchor long, digest long, place int, window long"))
-    repeated = windows.groupBy("window").agg(F.count("*").alias("copies")).where("copies > 1").select("window")
-    found = windows.join(repeated, "window", "left_semi")
+    windows = stored(texts.mapInPandas(digests, "anchor long, digest long, place int, window long, check long"))
+    repeated = windows.groupBy("anchor", "window", "check").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    found = windows.join(repeated, ["anchor", "window", "check"], "left_semi")
     # Places in a row differ from their row numbers by the same amount.
     run = F.col("place") - F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("place"))
     return found.withColumn("run", run).groupBy("anchor", "digest", "run").agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("run")
