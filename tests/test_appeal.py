@@ -7,7 +7,7 @@ import pytest
 from lodestar.operators.appeal import appeals
 from lodestar.operators.intake import parse_requests
 from lodestar.plans.behaviour import item_appeal
-from lodestar.plans.learning import click_features, fit_click_model
+from lodestar.plans.learning import click_features, feedback_rerank, fit_click_model
 from lodestar.sources.catalog import Tables
 from tables import at, write_tables
 
@@ -65,3 +65,7 @@ def test_the_click_model_beats_the_cosine_on_held_out_requests(spark, data_dir):
     row = quality.first()
     print(row)
     assert row.cards > 200 and row.model_auc > 0.5
+
+
+def test_without_judged_cards_there_is_no_click_model(spark):
+    assert feedback_rerank(spark, write_tables(spark, {})).count() == 0
