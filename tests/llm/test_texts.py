@@ -49,6 +49,7 @@ def test_context_gives_whole_numbers_and_spelled_out_addresses(spark):
         "Call (555-0197) 24 times": ["555-0197"],
         "mail jo(at)example.com.": ["jo(at)example.com"],
         "mail jo [at] example [dot] com please": ["jo [at] example [dot] com"],
+        "call " + "- " * 5000 + "555-0196": ["555-0196"],
         "meet at 555 010 0199 or jo(at)example.com": [],
         "9 " * 3000 + "(" * 3000 + "a" * 30000 + "@" * 3000: [],
     }
