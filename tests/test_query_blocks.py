@@ -47,3 +47,13 @@ def test_copies_and_zero_vectors_are_ranked_by_id(spark):
     clusters = i.select("iid", F.pmod("iid", F.lit(3)).cast("int").alias("cluster"))
     near = approximate_top_k(q, i, clusters, np.eye(3, 8), 3, dim=8).collect()
     assert {(r.qid, r.rank, r.iid) for r in near} == _expected(asked, k, items)
+
+
+def test_both_sides_are_shuffled_once_whatever_the_number_of_blocks(spark):
+    vectors = spark.createDataFrame([(n, v.tolist(), 3) for n, v in enumerate(_rows(2, 400))], "id long, vec array<double>, k int")
+    q, i = vectors.withColumnRenamed("id", "qid"), vectors.select(F.col("id").alias("iid"), "vec")
+    found = top_k(q, i, dim=8, queries_per_block=10, max_queries=400, max_items=400)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # No side is multiplied before its shuffle: 40 blocks meet all items by pairs of partitions.
+    assert "Generate explode" not in plan and "Cross" in plan
+    assert found.count() == 1200
