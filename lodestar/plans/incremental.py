@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.time import utc_day
 from lodestar.operators.intake import parse_requests
-from lodestar.plans.recommend import responses, scoring_items
+from lodestar.plans.recommend import responses
 from lodestar.session import scratch_path
 from lodestar.sources.catalog import Tables
 from lodestar.streaming.microbatch import read_output, read_text, unseen, write_batch, write_text
@@ -39,7 +39,7 @@ def run_once(
         req = req.filter(F.col("received_at") > F.lit(dt.datetime.fromisoformat(hwm)))
     intake = parse_requests(req).withColumn("day", utc_day("ts"))
     fresh = unseen(spark, intake, out, run_id, ["query_id"], "day")
-    resp = responses(fresh.drop("day"), t.for_requests(fresh), items=scoring_items(t.tracks, t.track_vectors))
+    resp = responses(fresh.drop("day"), t.for_requests(fresh))
     write_batch(resp.join(fresh.select("query_id", "day"), "query_id"), out, run_id, ["day"])
     write_batch(fresh.filter("not valid"), quarantine, run_id, ["day"])
     if commit:
