@@ -1,13 +1,10 @@
 """Hits that leave the scorer as answers: one row for each request, not shuffled again."""
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import answer_lists
-from lodestar.plans import recommend
+from lodestar.plans import evaluation, recommend
 from lodestar.sources.catalog import Tables
 from tests.tables import at, vec, write_tables
 
@@ -28,7 +25,7 @@ def root(spark):
 def above_scorer(rows) -> str:
     """The steps that follow the scoring of vectors."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan[: plan.index("MapInArrow")]
+    return plan[: plan.index("CartesianProduct")]
 
 
 def test_answers_are_the_same_in_any_blocks(spark):
@@ -50,3 +47,18 @@ def test_responses_do_not_shuffle_hits(spark, root):
     rows = {r.query_id: r for r in found.collect()}
     assert len(rows) == 42 and rows[90].status == "invalid" and rows[91].status == "error" and rows[4].status == "empty"
     assert [(h.rank, h.item_id, h.track_name) for h in rows[2].recommendations] == [(1, 1, "title 1"), (2, 2, "title 2")]
+
+
+
+def test_best_items_of_each_group_come_in_one_row(spark):
+    q = spark.createDataFrame([(n, [1.0, n / 20], n % 4) for n in range(20)], "qid long, vec array<double>, k int")
+    i = spark.createDataFrame([(n, [1.0, n % 30 / 30], "abc"[n % 3]) for n in range(90)], "iid long, vec array<double>, grp string")
+    for options in ({}, {"items_per_block": 20, "queries_per_block": 7}):
+        for r in answer_lists(q, i, dim=2, each="grp", **options).collect():
+            for grp in "abc":
+                best = sorted((-round(1.0 + r.qid / 20 * (m % 30 / 30), 6), m) for m in range(90) if "abc"[m % 3] == grp)
+                assert [x.iid for x in r.found if x.grp == grp][: r.k] == [m for _, m in best[: r.k]]
+
+
+def test_catalogue_changes_are_ranked_without_a_shuffle_of_hits(spark, root):
+    assert "Exchange" not in above_scorer(evaluation.catalog_change_impact(spark, root))
