@@ -1,10 +1,11 @@
 """Hits that leave the scorer as answers: one row for each request, not shuffled again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import answer_lists
-from lodestar.plans import evaluation, recommend
+from lodestar.plans import conversations, evaluation, recommend
 from lodestar.sources.catalog import Tables
 from tests.tables import at, vec, write_tables
 
@@ -49,6 +50,11 @@ def test_responses_do_not_shuffle_hits(spark, root):
     assert [(h.rank, h.item_id, h.track_name) for h in rows[2].recommendations] == [(1, 1, "title 1"), (2, 2, "title 2")]
 
 
+def test_chat_log_scores_once(spark, root):
+    log = conversations.chat_log_build(spark, root)
+    assert "CartesianProduct" not in log._jdf.queryExecution().executedPlan().toString()
+    assert log.count() == 82 and log.agg(F.sum("n_items")).first()[0] == sum(n % 4 for n in range(40))
+
 
 def test_best_items_of_each_group_come_in_one_row(spark):
     q = spark.createDataFrame([(n, [1.0, n / 20], n % 4) for n in range(20)], "qid long, vec array<double>, k int")
