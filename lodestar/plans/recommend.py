@@ -282,10 +282,11 @@ def recommend_with_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Per answered request: hits, distinct groups, share of the main group."""
-    t, h, groups = _hits_with_groups(spark, root)
-    per_group = h.join(groups, "item_id").groupBy("query_id", "category").agg(
-        F.count("*").alias("n")
-    )
+    t = Tables(spark, root)
+    queries = scoring_queries(parse_requests(t.requests), t.query_vectors)
+    found = answer_lists(queries, titled_items(t).drop("track_name"), dim=DIMENSION, **bounds(t))
+    groups = found.select(F.col("qid").alias("query_id"), F.explode("found.category").alias("category"))
+    per_group = groups.groupBy("query_id", "category").agg(F.count("*").alias("n"))
     return per_group.groupBy("query_id").agg(
         F.sum("n").cast("int").alias("hits"),
         F.count("*").cast("int").alias("groups"),

@@ -62,6 +62,12 @@ def test_display_responses_do_not_shuffle_hits(spark, root):
     assert {r.query_id: r.category for r in found.collect()}[2] == "music"
 
 
+def test_diversity_counts_groups_without_a_join_of_hits(spark, root):
+    found = recommend.recommend_diversity(spark, root)
+    assert "Join" not in above_scorer(found)
+    assert {r.query_id: (r.hits, r.groups) for r in found.collect()}[2] == (2, 2)
+
+
 def test_best_items_of_each_group_come_in_one_row(spark):
     q = spark.createDataFrame([(n, [1.0, n / 20], n % 4) for n in range(20)], "qid long, vec array<double>, k int")
     i = spark.createDataFrame([(n, [1.0, n % 30 / 30], "abc"[n % 3]) for n in range(90)], "iid long, vec array<double>, grp string")
