@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import answer_lists
 from lodestar.plans import conversations, evaluation, recommend
+from lodestar.session import scratch_path
 from lodestar.sources.catalog import Tables
+from lodestar.streaming import jobs
 from tests.tables import at, vec, write_tables
 
 
@@ -68,6 +70,13 @@ def test_diversity_counts_groups_without_a_join_of_hits(spark, root):
     assert {r.query_id: (r.hits, r.groups) for r in found.collect()}[2] == (2, 2)
 
 
+def test_streamed_answers_are_written_without_a_shuffle(spark, root, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "write_batch", lambda rows, *_: written.append(above_scorer(rows)) if "recommendations" in rows.columns else None)
+    jobs.run_stream_recommend(spark, f"{root}/requests.parquet", root, scratch_path(spark, "job"))
+    assert len(written) == 1 and "Exchange" not in written[0]
+
+
 def test_best_items_of_each_group_come_in_one_row(spark):
     q = spark.createDataFrame([(n, [1.0, n / 20], n % 4) for n in range(20)], "qid long, vec array<double>, k int")
     i = spark.createDataFrame([(n, [1.0, n % 30 / 30], "abc"[n % 3]) for n in range(90)], "iid long, vec array<double>, grp string")
