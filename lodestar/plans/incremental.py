@@ -39,8 +39,7 @@ def run_once(
         req = req.filter(F.col("received_at") > F.lit(dt.datetime.fromisoformat(hwm)))
     intake = parse_requests(req).withColumn("day", utc_day("ts"))
     fresh = unseen(spark, intake, out, run_id, ["query_id"], "day")
-    resp = responses(fresh.drop("day"), t.for_requests(fresh))
-    write_batch(resp.join(fresh.select("query_id", "day"), "query_id"), out, run_id, ["day"])
+    write_batch(responses(fresh, t.for_requests(fresh), kept=("day",)), out, run_id, ["day"])
     write_batch(fresh.filter("not valid"), quarantine, run_id, ["day"])
     if commit:
         write_text(spark, mark, cutoff.isoformat())

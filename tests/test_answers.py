@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import answer_lists
-from lodestar.plans import conversations, evaluation, recommend
+from lodestar.plans import conversations, evaluation, incremental, recommend
 from lodestar.session import scratch_path
 from lodestar.sources.catalog import Tables
 from lodestar.streaming import jobs
@@ -70,6 +70,13 @@ def test_diversity_counts_groups_without_a_join_of_hits(spark, root):
     assert {r.query_id: (r.hits, r.groups) for r in found.collect()}[2] == (2, 2)
 
 
+def test_scheduled_runs_write_answers_without_a_shuffle(spark, root, monkeypatch):
+    written = []
+    monkeypatch.setattr(incremental, "write_batch", lambda rows, *_: written.append(rows))
+    incremental.run_once(spark, root, scratch_path(spark, "job"), 0, at(100), commit=False)
+    assert "Exchange" not in above_scorer(written[0]) and written[0].count() == 42
+
+
 def test_streamed_answers_are_written_without_a_shuffle(spark, root, monkeypatch):
     written = []
     monkeypatch.setattr(jobs, "write_batch", lambda rows, *_: written.append(above_scorer(rows)) if "recommendations" in rows.columns else None)
