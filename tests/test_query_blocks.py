@@ -3,8 +3,13 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from lodestar.functions.vectors import scale_to_unit
 from lodestar.operators.ann import approximate_top_k
+from lodestar.operators.intake import parse_requests
 from lodestar.operators.scoring import ITEMS_PER_BLOCK, QUERIES_PER_BLOCK, _layout, score_blocks, top_k
+from lodestar.plans import recommend
+
+from tests.tables import write_tables
 
 
 def test_items_are_shuffled_once_for_each_core():
@@ -57,3 +62,22 @@ def test_both_sides_are_shuffled_once_whatever_the_number_of_blocks(spark):
     # No side is multiplied before its shuffle: 40 blocks meet all items by pairs of partitions.
     assert "Generate explode" not in plan and "Cross" in plan
     assert found.count() == 1200
+
+
+def test_stored_vectors_score_as_their_unit_vectors(spark):
+    rng = np.random.default_rng(3)
+    rows = [(n, v.tolist(), 7) for n, v in enumerate(rng.normal(size=(300, 32)) * rng.integers(0, 9, (300, 1)))]
+    stored = spark.createDataFrame(rows, "id long, vec array<float>, k int")
+    unit = stored.withColumn("vec", scale_to_unit("vec"))
+
+    def found(v):
+        return {tuple(r) for r in top_k(v.withColumnRenamed("id", "qid"), v.select(F.col("id").alias("iid"), "vec"), max_queries=300, max_items=300).collect()}
+
+    assert found(stored) == found(unit) and len(found(unit)) == 2100
+
+
+def test_requests_and_items_reach_the_scorer_as_they_are_stored(spark):
+    t = recommend.Tables(spark, write_tables(spark, {}))
+    asked = recommend.scoring_queries(parse_requests(t.requests), t.query_vectors)
+    items = recommend.scoring_items(t.tracks, t.track_vectors)
+    assert {dict(rows.dtypes)["vec"] for rows in (asked, items)} == {"array<float>"}
