@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lodestar.functions.vectors import scale_to_unit
 from lodestar.operators.ann import approximate_top_k
 from lodestar.operators.intake import parse_requests
-from lodestar.operators.scoring import ITEMS_PER_BLOCK, QUERIES_PER_BLOCK, _layout, score_blocks, top_k
+from lodestar.operators.scoring import ITEMS_PER_BLOCK, QUERIES_PER_BLOCK, _layout, named_top_k, score_blocks, top_k
 from lodestar.plans import recommend
-
 from tests.tables import write_tables
 
 
@@ -81,3 +80,21 @@ def test_requests_and_items_reach_the_scorer_as_they_are_stored(spark):
     asked = recommend.scoring_queries(parse_requests(t.requests), t.query_vectors)
     items = recommend.scoring_items(t.tracks, t.track_vectors)
     assert {dict(rows.dtypes)["vec"] for rows in (asked, items)} == {"array<float>"}
+
+
+def test_hits_get_the_columns_of_their_items_without_a_shuffle(spark):
+    items = _rows(4, 900)
+    k = [n % 9 for n in range(49)] + [1000]
+    i = spark.createDataFrame([(n, v.tolist(), f"title {n}" if n % 5 else None) for n, v in enumerate(items)], "iid long, vec array<double>, title string")
+    q = spark.createDataFrame([(n, items[n].tolist(), m) for n, m in enumerate(k)], "qid long, vec array<double>, k int")
+    for options in ({"max_queries": 50, "max_items": 900}, {"items_per_block": 200, "queries_per_block": 9}):
+        found = named_top_k(q, i, dim=8, **options)
+        rows = found.collect()
+        assert {(r.qid, r.rank, r.iid) for r in rows} == _expected(items[:50], k, items) and len(rows) == sum(min(m, 900) for m in k)
+        assert all(r.title == (f"title {r.iid}" if r.iid % 5 else None) for r in rows)
+
+
+def test_cards_do_not_join_the_hits_to_the_catalogue(spark):
+    plan = recommend.recommend_with_cards(spark, write_tables(spark, {}))._jdf.queryExecution().optimizedPlan().toString()
+    # The hits are made above all joins but the one that pairs blocks.
+    assert "Join" not in plan.split("MapInArrow")[0]
