@@ -11,7 +11,7 @@ from lodestar.functions.time import utc_day, utc_hour
 from lodestar.functions.vectors import DIMENSION, scale_to_unit
 from lodestar.operators import sequence as S
 from lodestar.operators.item_vectors import latest_usable_vectors
-from lodestar.operators.scoring import rank_candidates, score_blocks
+from lodestar.operators.scoring import unseen_top_k
 from lodestar.operators.telemetry import distinct_events, engagements, touches, with_action
 from lodestar.sources.catalog import Tables
 
@@ -171,28 +171,20 @@ def user_taste_vectors(spark: SparkSession, root: str) -> DataFrame:
 def personal_recommend(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """``n`` unseen items per user by cosine with the user's taste vector.
 
-    Each user asks the blocked scorer for ``n + seen`` candidates, which is
-    exact: at most ``seen`` of them can be removed by the unseen filter.
+    The scorer leaves out what each user has seen, so it keeps no more than
+    ``n`` items a user, however much was seen.
     """
     t = Tables(spark, root)
     taste = user_taste(t.ui_events, t.tracks, t.track_vectors)
-    seen = touches(t.ui_events, "open_card", "like", "dismiss").select("user_id", "item_id").distinct()
-    n_seen = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-    queries = taste.join(n_seen, "user_id", "left").select(
-        F.col("user_id").alias("qid"),
-        scale_to_unit("taste").alias("vec"),
-        (F.lit(n) + F.coalesce("n_seen", F.lit(0))).cast("int").alias("k"),
+    seen = touches(t.ui_events, "open_card", "like", "dismiss").groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
+    queries = taste.join(seen, "user_id", "left").select(
+        F.col("user_id").alias("qid"), scale_to_unit("taste").alias("vec"), F.lit(n).alias("k"),
+        F.coalesce("seen", F.array().cast("array<long>")).alias("seen"),
     )
     vec = latest_usable_vectors(t.tracks, t.track_vectors)
-    items = vec.select(F.col("item_id").alias("iid"), scale_to_unit("embedding").alias("vec"))
-    cands = score_blocks(queries, items, mode="top", dim=DIMENSION)
-    unseen = cands.join(
-        seen.select(F.col("user_id").alias("qid"), F.col("item_id").alias("iid")),
-        ["qid", "iid"],
-        "left_anti",
-    )
-    return rank_candidates(unseen, n).select(
-        F.col("qid").alias("user_id"), F.col("rank").cast("int"), F.col("iid").alias("item_id"), "score"
+    items = vec.select(F.col("item_id").alias("iid"), F.col("embedding").alias("vec"))
+    return unseen_top_k(queries, items, dim=DIMENSION).select(
+        F.col("qid").alias("user_id"), "rank", F.col("iid").alias("item_id"), "score"
     )
 
 

@@ -1,12 +1,13 @@
 """Blocks of queries that the items stream past: how often rows are shuffled, and ties."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lodestar.functions.vectors import scale_to_unit
 from lodestar.operators.ann import approximate_top_k
 from lodestar.operators.intake import parse_requests
-from lodestar.operators.scoring import ITEMS_PER_BLOCK, QUERIES_PER_BLOCK, _layout, named_top_k, score_blocks, top_k
+from lodestar.operators.scoring import ITEMS_PER_BLOCK, QUERIES_PER_BLOCK, _layout, _Unseen, named_top_k, score_blocks, top_k, unseen_top_k
 from lodestar.plans import recommend
 from tests.tables import write_tables
 
@@ -98,3 +99,26 @@ def test_cards_do_not_join_the_hits_to_the_catalogue(spark):
     plan = recommend.recommend_with_cards(spark, write_tables(spark, {}))._jdf.queryExecution().optimizedPlan().toString()
     # The hits are made above all joins but the one that pairs blocks.
     assert "Join" not in plan.split("MapInArrow")[0]
+
+
+def test_seen_items_are_left_out_by_the_scorer(spark):
+    rng = np.random.default_rng(5)
+    items = _rows(5, 700)
+    seen = [sorted(rng.choice(700, size, replace=False).tolist()) for size in (0, 3, 650, 695, 700, *range(300, 340))]
+    i = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(items)], "iid long, vec array<double>")
+    q = spark.createDataFrame([(n, items[n].tolist(), 10, s) for n, s in enumerate(seen)], "qid long, vec array<double>, k int, seen array<long>")
+    expected = set()
+    for n, s in enumerate(seen):
+        left = sorted((-round(float(items[n] @ v), 6) + 0.0, iid) for iid, v in enumerate(items) if iid not in set(s))
+        expected |= {(n, rank, iid) for rank, (_, iid) in enumerate(left[:10], 1)}
+    for options in ({}, {"chunk": 60}, {"items_per_block": 200, "queries_per_block": 9, "chunk": 64}):
+        assert {(r.qid, r.rank, r.iid) for r in unseen_top_k(q, i, dim=8, **options).collect()} == expected
+
+
+def test_the_scorer_keeps_ten_items_of_a_user_who_has_seen_many():
+    ids, rng = np.arange(5000), np.random.default_rng(6)
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rng.normal(size=5000 * 8)), 8).cast(pa.list_(pa.float64()))
+    asked = pa.record_batch({"id": [1], "vec": vectors[:1], "k": pa.array([10], pa.int32()), "seen": pa.array([ids[:4000].tolist()])})
+    scorer = _Unseen([asked], 8, 500)
+    assert not list(scorer.add(pa.record_batch({"id": ids, "vec": vectors})))
+    assert len(scorer.best[0].kept[0]) + scorer.best[0].waiting <= 20
